@@ -1,0 +1,63 @@
+"""Control records that close event-time windows at the end of a replay.
+
+An event-time aggregate in append mode emits a window only once the
+watermark has passed it, and the watermark only moves when newer records
+arrive.  When a bounded replay of a topic ends, the last windows would stay
+open forever.  A streaming job here reads, next to its topic, a small
+control log of its own; writing a control record far in the future to that
+log moves the watermark past every open window, so they are all emitted.
+Control records never reach a result.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from tickflow.schemas import TOPIC_RECORD
+from tickflow.sources.topic import TOPIC_COLUMNS
+
+CONTROL_TOPIC = "__control__"
+# The end of time for a replay: later than any real record.
+END_OF_REPLAY = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def with_control(records: DataFrame, control_path: str) -> DataFrame:
+    """The stream ``records`` plus the control log at ``control_path``."""
+    spark = records.sparkSession
+    write_control(spark, control_path, None)
+    control = spark.readStream.schema(TOPIC_RECORD).parquet(control_path).select(*TOPIC_COLUMNS)
+    return records.unionByName(control)
+
+
+def is_control() -> F.Column:
+    return F.col("topic") == F.lit(CONTROL_TOPIC)
+
+
+def drop_control(event_time: str) -> F.Column:
+    """A filter that removes control records once they passed the watermark.
+
+    Spark pushes filters below a watermark unless they refer to its event
+    time column; this one refers to it, so control records still move the
+    watermark before they are removed.
+    """
+    return ~is_control() | F.col(event_time).isNull()
+
+
+def write_control(spark: SparkSession, control_path: str, at: dt.datetime | None = END_OF_REPLAY) -> None:
+    """Append one control record at broker time ``at``; None only creates the log."""
+    rows = [] if at is None else [(None, None, CONTROL_TOPIC, 0, 0, at, 0)]
+    spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.mode("append").parquet(control_path)
+
+
+def close_all_windows(spark: SparkSession, control_path: str, *queries) -> None:
+    """End a replay: move the watermark past every window and let them emit.
+
+    The first control record moves the watermark; the second makes a batch
+    that runs with it, which emits and drops the windows it closed.
+    """
+    for _ in range(2):
+        write_control(spark, control_path)
+        for q in queries:
+            q.processAllAvailable()
