@@ -23,13 +23,15 @@ from tickflow.operators import words as word_ops
 from tickflow.plans import publish as pub
 from tickflow.plans.serving import load_bars, read_store
 from tickflow.operators.quality import late_arrivals
-from tickflow.schemas import BAR_COLUMNS, STORED_TICK_COLUMNS, VISA_APPLICATION_COLUMNS
+from tickflow.schemas import BAR_COLUMNS, STORED_TICK_COLUMNS, VISA_APPLICATION_COLUMNS, WAGE_WINDOW
 from tickflow.session import work_dir
 from tickflow.sources import lake, tsv
 from tickflow.sources.tables import read_table
 from tickflow.sources.topic import publish, read_topic, read_topic_stream
 from tickflow.streaming import bars as bar_stream
 from tickflow.streaming import capture
+from tickflow.streaming import wages as wage_stream
+from tickflow.streaming.changelog import latest, start_changelog
 from tickflow.streaming.control import close_all_windows, with_control
 
 DAY = "20260303"
@@ -289,3 +291,44 @@ def tick_capture(spark: SparkSession, root: str) -> DataFrame:
         for q in queries:
             q.stop()
     return lake.read_lake(spark, f"{base}/lake").select(*STORED_TICK_COLUMNS)
+
+
+def _visa_stream(spark: SparkSession, root: str, base: str) -> DataFrame:
+    records = read_topic_stream(spark, pub.VISA_TOPIC, f"{root.rstrip('/')}/visa_topic.parquet")
+    return with_control(records, f"{base}/control")
+
+
+def live_wages(spark: SparkSession, root: str) -> DataFrame:
+    """The wage sink table after the visa topic has been replayed by the stream."""
+    base = work_dir(spark, "live-wages")
+    q = wage_stream.start_wage_sink(_visa_stream(spark, root, base), f"{base}/sink", f"{base}/checkpoint")
+    try:
+        q.processAllAvailable()
+        close_all_windows(spark, f"{base}/control", q)
+    finally:
+        q.stop()
+    return wage_stream.read_sink(spark, f"{base}/sink")
+
+
+def stream_wage_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Wage windows emitted once each, when closed, by a stream over the visa topic."""
+    base = work_dir(spark, "wage-stream")
+    q = wage_stream.start_wage_files(_visa_stream(spark, root, base), f"{base}/windows", f"{base}/checkpoint")
+    try:
+        q.processAllAvailable()
+        close_all_windows(spark, f"{base}/control", q)
+    finally:
+        q.stop()
+    return spark.read.schema(WAGE_WINDOW).parquet(f"{base}/windows")
+
+
+def wage_avg_wall_clock(spark: SparkSession, root: str) -> DataFrame:
+    """Wage averages over 60-second windows of processing time (varies run to run)."""
+    base = work_dir(spark, "wage-wall-clock")
+    records = read_topic_stream(spark, pub.VISA_TOPIC, f"{root.rstrip('/')}/visa_topic.parquet")
+    q = start_changelog(wage_stream.wall_clock_wage_stream(records), f"{base}/changelog", f"{base}/checkpoint")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    return latest(spark, f"{base}/changelog", ["job_title", "window_end"], ["average_lower_bound"])

@@ -7,6 +7,7 @@ be on storage every executor and the driver can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,21 @@ def build_session(master: str | None = None, app_name: str = "tickflow", conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if the cluster names none."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder.
+
+    On a cluster it must be set (``spark.checkpoint.dir``) to shared storage.
+    A local-mode session without one gets a fresh folder of its own under the
+    machine's temporary folder, since there all tasks share that machine.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder on shared storage for work tables and checkpoints"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder on shared storage for work tables and checkpoints"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -9,10 +9,12 @@ tick is simply filed under its own trade day.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
-from tickflow.operators.ticks import rejected_ticks, stored_ticks, parse_ticks
+from tickflow.operators.ticks import parse_ticks, rejected_ticks, stored_ticks
 from tickflow.sources.lake import lake_stream_sink
+from tickflow.sources.topic import end_offsets, read_topic, read_topic_stream
 
 
 def start_capture(records: DataFrame, lake_root: str, quarantine_path: str, checkpoint_root: str,
@@ -38,3 +40,21 @@ def after_offsets(records: DataFrame, start: DataFrame) -> DataFrame:
     s = F.broadcast(start.select("topic", "partition", F.col("end_offset").alias("_start")))
     joined = records.join(s, ["topic", "partition"], "left")
     return joined.where(F.col("_start").isNull() | (F.col("offset") > F.col("_start"))).drop("_start")
+
+
+def start_capture_from_latest(spark, topic_path: str, lake_root: str, quarantine_path: str, checkpoint_root: str,
+                              fmt: str = "parquet", topic: str = "ticks.trade"):
+    """Capture only what a file-backed topic receives after the first start.
+
+    On the first start the topic's end offsets are saved next to the
+    checkpoints; restarts reuse them, so the start position never moves, as
+    a Kafka consumer's committed start does.  Returns both running queries.
+    """
+    start_path = f"{checkpoint_root}/start_offsets"
+    try:
+        start = spark.read.parquet(start_path)
+    except AnalysisException:
+        end_offsets(read_topic(spark, topic, topic_path)).write.parquet(start_path)
+        start = spark.read.parquet(start_path)
+    records = after_offsets(read_topic_stream(spark, topic, topic_path), start)
+    return start_capture(records, lake_root, quarantine_path, checkpoint_root, fmt)

@@ -1,22 +1,15 @@
 """Word counts kept up to date over a stream of text files.
 
-Counts are updated per micro-batch (update mode) and each batch's changed
-counts are written to a changelog folder named by batch id; a retried batch
-overwrites its own folder, so the changelog is exactly once.  The current
-counts are the latest entry per word.
+Counts are updated per micro-batch (update mode) into an exactly-once
+changelog; the current counts are the latest entry per word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickflow.functions.text import words
-
-CHANGELOG = T.StructType([
-    T.StructField("word", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-])
+from tickflow.streaming.changelog import latest, start_changelog
 
 
 def word_count_stream(lines: DataFrame, text_col: str = "value") -> DataFrame:
@@ -26,18 +19,12 @@ def word_count_stream(lines: DataFrame, text_col: str = "value") -> DataFrame:
     )
 
 
-def start_word_counts(lines: DataFrame, changelog_path: str, checkpoint: str, text_col: str = "value"):
+def start_word_counts(lines: DataFrame, changelog_path: str, checkpoint: str, text_col: str = "value",
+                      trigger: dict | None = None):
     """Run the count stream into the changelog; returns the query."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changelog_path}/batch_id={batch_id}")
-
-    return (
-        word_count_stream(lines, text_col).writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint).foreachBatch(write_batch).start()
-    )
+    return start_changelog(word_count_stream(lines, text_col), changelog_path, checkpoint, trigger)
 
 
 def latest_counts(spark: SparkSession, changelog_path: str) -> DataFrame:
     """Each word's latest emitted count."""
-    log = spark.read.schema(CHANGELOG).parquet(changelog_path)
-    return log.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    return latest(spark, changelog_path, ["word"], ["count"])
