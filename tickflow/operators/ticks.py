@@ -27,6 +27,20 @@ def value_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
+# A \xhh escape that is not itself escaped (preceded by an even run of backslashes).
+_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
+
+
+def json_ready(text: Column) -> Column:
+    r"""Payload text with Python's ``\xhh`` string escapes rewritten as JSON's ``\u00hh``.
+
+    Producers that send Python literal text write characters such as U+00A0
+    as ``\xa0``; JSON has no such escape, so without this the whole message
+    would fail to parse.  Only texts holding ``\x`` pay for the rewrite.
+    """
+    return F.when(F.instr(text, "\\x") > 0, F.regexp_replace(text, _HEX_ESCAPE, "$1\\\\u00$2")).otherwise(text)
+
+
 def _is_blank(text: Column) -> Column:
     return text.isNull() | (F.length(F.trim(text)) == 0)
 
@@ -40,7 +54,7 @@ def parse_ticks(records: DataFrame) -> DataFrame:
     """
     text = value_text()
     parsed = records.withColumn("_text", text).withColumn(
-        "m", F.from_json(F.col("_text"), with_corrupt(TICK_MESSAGE), JSON_OPTIONS)
+        "m", F.from_json(json_ready(F.col("_text")), with_corrupt(TICK_MESSAGE), JSON_OPTIONS)
     )
     missing = _is_blank(F.col("_text"))
     for f in REQUIRED_TICK_FIELDS:
