@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from tickflow.functions import with_evaluated
 from tickflow.functions.keys import symbol_key
 from tickflow.functions.time import epoch_ms_to_second, floor_to_second, utc_day_key
 from tickflow.schemas import CORRUPT, FRAME_TRADE, TICK_MESSAGE, with_corrupt
@@ -53,8 +54,9 @@ def parse_ticks(records: DataFrame) -> DataFrame:
     when the payload is empty or a required field is absent or null.
     """
     text = value_text()
-    parsed = records.withColumn("_text", text).withColumn(
-        "m", F.from_json(json_ready(F.col("_text")), with_corrupt(TICK_MESSAGE), JSON_OPTIONS)
+    parsed = with_evaluated(
+        records.withColumn("_text", text), "m",
+        F.from_json(json_ready(F.col("_text")), with_corrupt(TICK_MESSAGE), JSON_OPTIONS),
     )
     missing = _is_blank(F.col("_text"))
     for f in REQUIRED_TICK_FIELDS:
@@ -135,11 +137,9 @@ def parse_frames(frames: DataFrame, col: str = "frame") -> DataFrame:
     tolerantly, element by element, so a bad field nulls only itself.
     """
     text = F.col(col)
-    fast = F.from_json(text, _FRAME_FAST, JSON_OPTIONS)
-    out = frames.withColumn("_fast", fast)
+    out = with_evaluated(frames, "_fast", F.from_json(text, _FRAME_FAST, JSON_OPTIONS))
     clean = F.col("_fast").isNotNull() & F.col("_fast." + CORRUPT).isNull()
-    tolerant = F.when(~clean, F.from_json(text, _FRAME_TOLERANT, JSON_OPTIONS))
-    out = out.withColumn("_tol", tolerant)
+    out = with_evaluated(out, "_tol", F.when(~clean, F.from_json(text, _FRAME_TOLERANT, JSON_OPTIONS)))
     tol_ok = (
         F.col("_tol").isNotNull() & F.col("_tol." + CORRUPT).isNull() & _is_object_text(text)
     )
@@ -147,11 +147,11 @@ def parse_frames(frames: DataFrame, col: str = "frame") -> DataFrame:
         F.from_json(F.col("_tol.data"), T.ArrayType(T.StringType())),
         lambda e: F.from_json(e, FRAME_TRADE, {"mode": "PERMISSIVE", "allowSingleQuotes": "true"}),
     )
+    out = with_evaluated(out, "trades", F.when(clean, F.col("_fast.data")).when(tol_ok, slow_trades))
     return out.select(
         "*",
         (clean | tol_ok).alias("ok"),
         F.when(clean, F.col("_fast.type")).otherwise(F.col("_tol.type")).alias("type"),
-        F.when(clean, F.col("_fast.data")).when(tol_ok, slow_trades).alias("trades"),
     ).drop("_fast", "_tol")
 
 

@@ -90,7 +90,7 @@ def frame_bars_1m(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_bars_1m(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bars backfilled in batch from the tick topic."""
-    ticks = tick_ops.decode_ticks(read_table(spark, root, "tick_topic"))
+    ticks = tick_ops.decode_ticks(read_table(spark, root, "tick_topic", spread=True))
     return bar_ops.ohlcv(ticks, 1, "timestamp", ("timestamp", "offset", "partition"))
 
 
@@ -108,12 +108,12 @@ def frames_rejected(spark: SparkSession, root: str) -> DataFrame:
 
 def ticks_decode(spark: SparkSession, root: str) -> DataFrame:
     """Valid tick messages of the topic as stored ticks with broker metadata."""
-    return tick_ops.decode_ticks(read_table(spark, root, "tick_topic"))
+    return tick_ops.decode_ticks(read_table(spark, root, "tick_topic", spread=True))
 
 
 def ticks_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Tick messages that fail decoding, with the reason."""
-    return tick_ops.rejected_ticks(read_table(spark, root, "tick_topic"))
+    return tick_ops.rejected_ticks(read_table(spark, root, "tick_topic", spread=True))
 
 
 def lake_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -146,12 +146,12 @@ def visa_select(spark: SparkSession, root: str, companies: Sequence[str] = VISA_
 
 def visa_decode(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed visa topic messages as typed applications."""
-    return visa_ops.decode_applications(read_table(spark, root, "visa_topic"))
+    return visa_ops.decode_applications(read_table(spark, root, "visa_topic", spread=True))
 
 
 def visa_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Visa topic messages that fail decoding, with the reason."""
-    return visa_ops.rejected_applications(read_table(spark, root, "visa_topic"))
+    return visa_ops.rejected_applications(read_table(spark, root, "visa_topic", spread=True))
 
 
 def wage_avg_60s(spark: SparkSession, root: str) -> DataFrame:
@@ -187,12 +187,12 @@ def load_initial(spark: SparkSession, root: str) -> DataFrame:
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every distinct word over all document texts."""
-    return word_ops.word_counts(read_table(spark, root, "documents"))
+    return word_ops.word_counts(read_table(spark, root, "documents", spread=True))
 
 
 def text_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every word occurrence of every document with its position."""
-    return word_ops.tokens(read_table(spark, root, "documents"))
+    return word_ops.tokens(read_table(spark, root, "documents", spread=True))
 
 
 # ------------------------------------------------------------ lake writes

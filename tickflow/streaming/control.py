@@ -12,6 +12,7 @@ Control records never reach a result.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -21,6 +22,8 @@ from tickflow.sources.topic import TOPIC_COLUMNS
 CONTROL_TOPIC = "__control__"
 # The end of time for a replay: later than any real record.
 END_OF_REPLAY = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
+# The largest allowed lateness a stream closed this way may use.
+MAX_LATENESS = dt.timedelta(days=365)
 
 
 def with_control(records: DataFrame, control_path: str) -> DataFrame:
@@ -51,13 +54,28 @@ def write_control(spark: SparkSession, control_path: str, at: dt.datetime | None
     spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.mode("append").parquet(control_path)
 
 
-def close_all_windows(spark: SparkSession, control_path: str, *queries) -> None:
+def _watermark_at_end(query) -> bool:
+    progress = query.lastProgress
+    mark = (progress or {}).get("eventTime", {}).get("watermark")
+    if not mark:
+        return False
+    # The watermark trails the control record by the allowed lateness.
+    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00")) >= END_OF_REPLAY - MAX_LATENESS
+
+
+def close_all_windows(spark: SparkSession, control_path: str, *queries, timeout_s: float = 300) -> None:
     """End a replay: move the watermark past every window and let them emit.
 
-    The first control record moves the watermark; the second makes a batch
-    that runs with it, which emits and drops the windows it closed.
+    The control record moves the watermark at the end of the batch that reads
+    it; Spark then runs a batch without new data under the new watermark,
+    which emits and drops every window.  Waits until each query has run it.
     """
-    for _ in range(2):
-        write_control(spark, control_path)
-        for q in queries:
+    write_control(spark, control_path)
+    deadline = time.monotonic() + timeout_s
+    for q in queries:
+        q.processAllAvailable()
+        while not _watermark_at_end(q):
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"stream {q.name or q.id} did not close its windows")
+            time.sleep(0.05)
             q.processAllAvailable()
