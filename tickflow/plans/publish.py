@@ -17,11 +17,12 @@ TICK_FIELDS = ["symbol", "last_px", "timestamp", "volume", "condition", "message
 def subscribed_trades(frames: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Trades of subscribed symbols only.
 
-    The watchlist is a fixed, small list of symbols, so it is broadcast and
-    the trades are never shuffled for this filter.
+    The watchlist is a short list of symbols; Spark broadcasts it when its
+    measured size is under the broadcast threshold, so the trades are not
+    shuffled for this filter, and falls back to a shuffled join otherwise.
     """
-    subs = watchlist.where(F.col("subscribed")).select("symbol").distinct()
-    return normalize_trades(frames).join(F.broadcast(subs), "symbol", "left_semi")
+    subs = watchlist.where(F.col("subscribed")).select("symbol")
+    return normalize_trades(frames).join(subs, "symbol", "left_semi")
 
 
 def tick_messages(ticks: DataFrame) -> DataFrame:

@@ -34,10 +34,10 @@ def after_offsets(records: DataFrame, start: DataFrame) -> DataFrame:
     """Records past a per-partition start offset.
 
     ``start`` has one row per topic partition (``topic``, ``partition``,
-    ``end_offset``), so it is tiny and broadcast to the stream; a partition
-    absent from it starts from its first record.
+    ``end_offset``), so it is tiny and Spark broadcasts it to the stream; a
+    partition absent from it starts from its first record.
     """
-    s = F.broadcast(start.select("topic", "partition", F.col("end_offset").alias("_start")))
+    s = start.select("topic", "partition", F.col("end_offset").alias("_start"))
     joined = records.join(s, ["topic", "partition"], "left")
     return joined.where(F.col("_start").isNull() | (F.col("offset") > F.col("_start"))).drop("_start")
 
