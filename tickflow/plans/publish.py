@@ -74,3 +74,18 @@ def visa_publish(responses: DataFrame, topic_path: str | None, report_path: str
         rejected_responses(responses).write.mode("append").parquet(quarantine_path)
     publish(visa_messages(flatten_responses(responses)), VISA_TOPIC, topic_path, partitions, bootstrap_servers)
 
+
+
+def start_tick_publisher(frames: DataFrame, watchlist: DataFrame, topic_path: str | None, checkpoint: str,
+                         partitions: int = 12, bootstrap_servers: str | None = None):
+    """Publish ticks while trade frames land, reading the landed frames as a stream.
+
+    Each micro-batch's subscribed trades are published as one message each;
+    like a producer, a batch retried after a failure may publish again.
+    Returns the running query.
+    """
+    def publish_batch(batch: DataFrame, _batch_id: int) -> None:
+        publish(tick_messages(subscribed_trades(batch, watchlist)), TICK_TOPIC, topic_path, partitions,
+                bootstrap_servers)
+
+    return frames.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish_batch).start()
