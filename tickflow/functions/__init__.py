@@ -16,7 +16,7 @@ def with_evaluated(df, name: str, expr):
     """``df`` plus column ``name`` holding ``expr``, evaluated once per row.
 
     A filter on a parsed column is normally pushed below the projection that
-    computes it, which repeats the parse once per reference inside the
+    computes it, which repeats the parse once per use inside the
     filter.  Spark moves neither filters nor expressions across a generator,
     so the value passes through a one-element ``explode``; rows are kept
     one for one, nulls included.
