@@ -151,6 +151,105 @@ FROM (SELECT doc_id, regexp_extract_all(text, '{WORD_RE}') AS toks FROM document
 
 WORD_COUNT_JOB = f"SELECT '(' || word || ',' || CAST(count AS VARCHAR) || ')' AS line FROM ({WORD_COUNT})"
 
+# ---------------------------------------------------------------- JSON inputs
+# Trade frames and API responses are strict JSON, so DuckDB's JSON functions
+# can state their decoding.  A value of the wrong JSON type reads as null.
+_NUMBER = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')"
+_INTEGER = "('BIGINT', 'UBIGINT')"
+
+
+def _is_object(col: str) -> str:
+    return f"(CASE WHEN json_valid({col}) THEN json_type({col}::JSON) = 'OBJECT' ELSE false END)"
+
+
+TRADES_NORMALIZE = f"""
+WITH f AS (
+  SELECT frame_seq, frame::JSON AS j FROM trade_frames WHERE {_is_object('frame')}
+), e AS (
+  SELECT frame_seq, j, unnest(range(CAST(json_array_length(j, '$.data') AS BIGINT))) AS pos
+  FROM f WHERE json_type(j, '$.data') = 'ARRAY'
+), el AS (
+  SELECT frame_seq, CAST(pos AS INTEGER) AS position, json_extract(j, '$.data[' || pos || ']') AS x,
+         json_extract_string(j, '$.type') AS message_type
+  FROM e
+)
+SELECT frame_seq, position,
+  CASE WHEN json_type(x, '$.s') = 'VARCHAR' THEN json_extract_string(x, '$.s') END AS symbol,
+  CASE WHEN json_type(x, '$.p') IN {_NUMBER} THEN CAST(json_extract(x, '$.p') AS DOUBLE) END AS last_px,
+  CASE WHEN json_type(x, '$.t') IN {_INTEGER} THEN CAST(json_extract(x, '$.t') AS BIGINT) END AS "timestamp",
+  CASE WHEN json_type(x, '$.v') IN {_NUMBER} THEN CAST(json_extract(x, '$.v') AS DOUBLE) END AS volume,
+  CASE WHEN json_type(x, '$.c') = 'VARCHAR' THEN json_extract_string(x, '$.c')
+       WHEN json_type(x, '$.c') IS NULL OR json_type(x, '$.c') = 'NULL' THEN ''
+       ELSE CAST(json_extract(x, '$.c') AS VARCHAR) END AS condition,
+  message_type
+FROM el"""
+
+FRAMES_REJECTED = f"SELECT frame_seq, 'malformed' AS reason, frame FROM trade_frames WHERE NOT {_is_object('frame')}"
+
+FRAME_BARS_1M = f"""
+SELECT make_timestamp(("timestamp" - "timestamp" % 60000) * 1000) AS ts, symbol,
+       round(sum(volume::DECIMAL(38,18)), 8)::DOUBLE AS volume,
+       min(struct_pack(k0 := "timestamp", k1 := frame_seq, k2 := position, px := last_px)).px AS open_px,
+       max(last_px) AS high_px, min(last_px) AS low_px,
+       max(struct_pack(k0 := "timestamp", k1 := frame_seq, k2 := position, px := last_px)).px AS close_px
+FROM ({TRADES_NORMALIZE})
+WHERE symbol IS NOT NULL AND last_px IS NOT NULL AND "timestamp" IS NOT NULL AND volume IS NOT NULL
+GROUP BY 1, 2
+ORDER BY ts, symbol"""
+
+_VISA_STRING = [
+    "year", "quarter", "symbol", "caseNumber", "caseStatus", "visaClass", "jobTitle", "socCode",
+    "fullTimePosition", "employerName", "worksiteAddress", "worksiteCity", "worksiteCounty", "worksiteState",
+    "worksitePostalCode", "wageUnitOfPay", "wageLevel", "h1bDependent",
+]
+_VISA_ORDER = [
+    "year", "quarter", "symbol", "caseNumber", "caseStatus", "receivedDate", "visaClass", "jobTitle", "socCode",
+    "fullTimePosition", "beginDate", "endDate", "employerName", "worksiteAddress", "worksiteCity",
+    "worksiteCounty", "worksiteState", "worksitePostalCode", "wageRangeFrom", "wageRangeTo", "wageUnitOfPay",
+    "wageLevel", "h1bDependent",
+]
+
+
+def _visa_field(name: str) -> str:
+    path = f"'$.\"{name}\"'"
+    if name in ("receivedDate", "beginDate", "endDate"):
+        value = f"json_extract_string(x, {path})"
+        return (f"CASE WHEN json_type(x, {path}) = 'VARCHAR' AND regexp_full_match({value}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN TRY_CAST({value} AS DATE) END AS \"{name}\"")
+    if name in ("wageRangeFrom", "wageRangeTo"):
+        return f"CASE WHEN json_type(x, {path}) IN {_NUMBER} THEN CAST(json_extract(x, {path}) AS DOUBLE) END AS \"{name}\""
+    return f"json_extract_string(x, {path}) AS \"{name}\""
+
+
+_RESPONSES = f"""
+  SELECT response_id, fetched_at, body::JSON AS j FROM visa_responses WHERE {_is_object('body')}"""
+
+VISA_FLATTEN = f"""
+WITH r AS ({_RESPONSES}
+), e AS (
+  SELECT response_id, j, unnest(range(CAST(json_array_length(j, '$.data') AS BIGINT))) AS pos
+  FROM r WHERE json_type(j, '$.data') = 'ARRAY'
+), el AS (
+  SELECT response_id, CAST(pos AS INTEGER) AS position, json_extract(j, '$.data[' || pos || ']') AS x,
+         json_extract_string(j, '$.symbol') AS envelope_symbol
+  FROM e
+)
+SELECT response_id, position, coalesce(json_extract_string(x, '$.company'), envelope_symbol) AS company,
+  {", ".join(_visa_field(n) for n in _VISA_ORDER)}
+FROM el WHERE json_type(x) = 'OBJECT'"""
+
+VISA_EMPTY_RESPONSES = f"""
+WITH r AS ({_RESPONSES})
+SELECT response_id, json_extract_string(j, '$.symbol') AS company, fetched_at FROM r
+WHERE json_type(j, '$.data') IS NULL OR json_type(j, '$.data') = 'NULL'
+   OR (json_type(j, '$.data') = 'ARRAY' AND json_array_length(j, '$.data') = 0)"""
+
+RESPONSES_REJECTED = f"SELECT response_id, 'malformed' AS reason, body FROM visa_responses WHERE NOT {_is_object('body')}"
+
+VISA_SELECT = f"""
+SELECT * FROM ({VISA_FLATTEN})
+WHERE company IN ('QRTX', 'NXAL') AND "receivedDate" BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'"""
+
 ORACLE_SQL = {
     "ohlcv_1m": OHLCV_1M,
     "ohlcv_1m_arrival_order": OHLCV_1M_ARRIVAL_ORDER,
@@ -180,4 +279,11 @@ ORACLE_SQL = {
     "stream_word_count": WORD_COUNT,
     "text_tokens": TEXT_TOKENS,
     "word_count_job": WORD_COUNT_JOB,
+    "trades_normalize": TRADES_NORMALIZE,
+    "frames_rejected": FRAMES_REJECTED,
+    "frame_bars_1m": FRAME_BARS_1M,
+    "visa_flatten": VISA_FLATTEN,
+    "visa_empty_responses": VISA_EMPTY_RESPONSES,
+    "responses_rejected": RESPONSES_REJECTED,
+    "visa_select": VISA_SELECT,
 }
