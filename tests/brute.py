@@ -132,3 +132,36 @@ def close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
     return a == b
+
+
+VISA_DATES = {"receivedDate", "beginDate", "endDate"}
+VISA_WAGES = {"wageRangeFrom", "wageRangeTo"}
+VISA_STRINGS = {"company", "year", "quarter", "symbol", "caseNumber", "caseStatus", "visaClass", "jobTitle",
+                "socCode", "fullTimePosition", "employerName", "worksiteAddress", "worksiteCity",
+                "worksiteCounty", "worksiteState", "worksitePostalCode", "wageUnitOfPay", "wageLevel",
+                "h1bDependent"}
+
+
+def visa_reason(text):
+    """None for a well-formed visa message, else 'empty' or 'malformed'."""
+    if text is None or text.strip() == "":
+        return "empty"
+    try:
+        m = load_object(text)
+    except ValueError:
+        return "malformed"
+    for k, v in m.items():
+        if v is None:
+            continue
+        if k in VISA_DATES:
+            try:
+                if not (isinstance(v, str) and len(v) == 10):
+                    raise ValueError
+                dt.date.fromisoformat(v)
+            except ValueError:
+                return "malformed"
+        elif k in VISA_WAGES and not _is_number(v):
+            return "malformed"
+        elif k in VISA_STRINGS and not isinstance(v, str):
+            return "malformed"
+    return None

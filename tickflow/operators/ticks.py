@@ -23,6 +23,19 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "all
 REQUIRED_TICK_FIELDS = ("symbol", "timestamp", "last_px", "volume")
 
 
+def non_string_value(fields) -> str:
+    """A pattern finding a key among ``fields`` whose value is present but not a string.
+
+    Spark's JSON reader turns a number or object into its text when the
+    schema asks for a string; this finds such values in the raw payload.
+    """
+    keys = "|".join(fields)
+    return r"""[{,]\s*["'](?:""" + keys + r""")["']\s*:\s*+(?!["']|null\b)"""
+
+
+_NON_STRING_SYMBOL = non_string_value(["symbol"])
+
+
 def value_text(col: str = "value") -> Column:
     """A topic record's payload as UTF-8 text (null stays null)."""
     return F.col(col).cast("string")
@@ -64,6 +77,7 @@ def parse_ticks(records: DataFrame) -> DataFrame:
     reason = (
         F.when(_is_blank(F.col("_text")), F.lit(MISSING_FIELD))
         .when(F.col("m").isNull() | F.col("m." + CORRUPT).isNotNull(), F.lit(MALFORMED))
+        .when(F.col("m.symbol").isNotNull() & F.col("_text").rlike(_NON_STRING_SYMBOL), F.lit(MALFORMED))
         .when(missing, F.lit(MISSING_FIELD))
     )
     return parsed.withColumn("reason", reason)
