@@ -93,3 +93,14 @@ def test_visa_publish_round_trip(spark, sf01):
     flat = Q.visa_flatten(spark, sf01).drop("response_id", "position")
     assert got.count() == flat.count()
     assert got.exceptAll(flat).count() == 0 and flat.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("name", ["bars_latest", "lake_write_csv", "bars_tsv_export", "lake_late_arrivals"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf01, name):
+    out = work_dir(spark, "test-tz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        getattr(Q, name)(spark, sf01).write.parquet(out)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(spark.read.parquet(out), duck(sf01), S.ORACLE_SQL[name])
