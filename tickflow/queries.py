@@ -43,6 +43,11 @@ VISA_COMPANIES = ("QRTX", "NXAL")
 VISA_FROM, VISA_TO = "2024-01-01", "2024-06-30"
 
 
+def _replay_partitions(spark: SparkSession) -> int:
+    """State partitions for a stream that replays a topic: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _lake_ticks(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tick_lake")
 
@@ -270,7 +275,8 @@ def stream_ohlcv_1m(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "bar-stream")
     records = with_control(read_topic_stream(spark, pub.TICK_TOPIC, f"{root.rstrip('/')}/tick_topic.parquet"),
                            f"{base}/control")
-    q = bar_stream.start_bar_stream(records, f"{base}/bars", f"{base}/checkpoint")
+    q = bar_stream.start_bar_stream(records, f"{base}/bars", f"{base}/checkpoint",
+                                    state_partitions=_replay_partitions(spark))
     try:
         q.processAllAvailable()
         close_all_windows(spark, f"{base}/control", q)
@@ -301,7 +307,8 @@ def _visa_stream(spark: SparkSession, root: str, base: str) -> DataFrame:
 def live_wages(spark: SparkSession, root: str) -> DataFrame:
     """The wage sink table after the visa topic has been replayed by the stream."""
     base = work_dir(spark, "live-wages")
-    q = wage_stream.start_wage_sink(_visa_stream(spark, root, base), f"{base}/sink", f"{base}/checkpoint")
+    q = wage_stream.start_wage_sink(_visa_stream(spark, root, base), f"{base}/sink", f"{base}/checkpoint",
+                                    state_partitions=_replay_partitions(spark))
     try:
         q.processAllAvailable()
         close_all_windows(spark, f"{base}/control", q)
@@ -313,7 +320,8 @@ def live_wages(spark: SparkSession, root: str) -> DataFrame:
 def stream_wage_avg(spark: SparkSession, root: str) -> DataFrame:
     """Wage windows emitted once each, when closed, by a stream over the visa topic."""
     base = work_dir(spark, "wage-stream")
-    q = wage_stream.start_wage_files(_visa_stream(spark, root, base), f"{base}/windows", f"{base}/checkpoint")
+    q = wage_stream.start_wage_files(_visa_stream(spark, root, base), f"{base}/windows", f"{base}/checkpoint",
+                                     state_partitions=_replay_partitions(spark))
     try:
         q.processAllAvailable()
         close_all_windows(spark, f"{base}/control", q)
@@ -326,7 +334,8 @@ def wage_avg_wall_clock(spark: SparkSession, root: str) -> DataFrame:
     """Wage averages over 60-second windows of processing time (varies run to run)."""
     base = work_dir(spark, "wage-wall-clock")
     records = read_topic_stream(spark, pub.VISA_TOPIC, f"{root.rstrip('/')}/visa_topic.parquet")
-    q = start_changelog(wage_stream.wall_clock_wage_stream(records), f"{base}/changelog", f"{base}/checkpoint")
+    q = start_changelog(wage_stream.wall_clock_wage_stream(records), f"{base}/changelog", f"{base}/checkpoint",
+                        state_partitions=_replay_partitions(spark))
     try:
         q.processAllAvailable()
     finally:

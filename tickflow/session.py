@@ -55,3 +55,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/tickflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def start_stream(writer, spark: SparkSession, state_partitions: int | None = None, path: str | None = None):
+    """Start a streaming ``writer``; with ``state_partitions``, its stateful
+    operators get that many partitions.
+
+    A stream copies the session's settings when it starts and keeps its
+    state partition count for the life of its checkpoint, so the setting is
+    applied only around the start and the session is left as it was.
+    """
+    if state_partitions is None:
+        return writer.start(path) if path else writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(key, before)

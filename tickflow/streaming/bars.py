@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 from tickflow.functions.time import epoch_ms_to_second
 from tickflow.operators.bars import exact_volume_sum
 from tickflow.operators.ticks import parse_ticks
+from tickflow.session import start_stream
 from tickflow.streaming.control import drop_control, is_control
 
 # Ticks reach the broker up to 90 minutes after trade time; allow more.
@@ -57,9 +58,11 @@ def bar_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFram
     )
 
 
-def start_bar_stream(records: DataFrame, sink_path: str, checkpoint: str, lateness: str = DEFAULT_LATENESS):
+def start_bar_stream(records: DataFrame, sink_path: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
+                     state_partitions: int | None = None):
     """Append closed bars to Parquet files at ``sink_path``; returns the running query."""
-    return (
+    writer = (
         bar_stream(records, lateness).writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).start(sink_path)
+        .option("checkpointLocation", checkpoint)
     )
+    return start_stream(writer, records.sparkSession, state_partitions, sink_path)

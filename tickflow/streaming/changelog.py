@@ -11,8 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tickflow.session import start_stream
 
-def start_changelog(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+
+def start_changelog(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                    state_partitions: int | None = None):
     """Run ``stream`` in update mode into a changelog at ``path``; returns the query."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -20,7 +23,7 @@ def start_changelog(stream: DataFrame, path: str, checkpoint: str, trigger: dict
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return start_stream(writer, stream.sparkSession, state_partitions)
 
 
 def latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

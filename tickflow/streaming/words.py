@@ -20,9 +20,10 @@ def word_count_stream(lines: DataFrame, text_col: str = "value") -> DataFrame:
 
 
 def start_word_counts(lines: DataFrame, changelog_path: str, checkpoint: str, text_col: str = "value",
-                      trigger: dict | None = None):
+                      trigger: dict | None = None, state_partitions: int | None = None):
     """Run the count stream into the changelog; returns the query."""
-    return start_changelog(word_count_stream(lines, text_col), changelog_path, checkpoint, trigger)
+    return start_changelog(word_count_stream(lines, text_col), changelog_path, checkpoint, trigger,
+                           state_partitions)
 
 
 def latest_counts(spark: SparkSession, changelog_path: str) -> DataFrame:
