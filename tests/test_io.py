@@ -104,3 +104,19 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf01, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same(spark.read.parquet(out), duck(sf01), S.ORACLE_SQL[name])
+
+
+def test_tsv_scan_reads_only_part_files(spark, sf01):
+    import glob
+    import os
+
+    root = work_dir(spark, "test-tsv-glob")
+    tsv.write_bars_tsv(spark.read.parquet(f"{sf01}/bar_store.parquet"), root)
+    local = root.removeprefix("file:")
+    folder = sorted(glob.glob(f"{local}/symbol_key=*/trade_date=*"))[0]
+    # A stray file with bar-like lines, made up for the test; it must not be read.
+    with open(os.path.join(folder, "manifest.txt"), "w") as fh:
+        fh.write("2026-03-02 22:00\tEX:ZZ\t1\t1\t1\t1\t1\n")
+    got = tsv.read_bars_tsv(spark, root)
+    assert got.where(F.col("symbol") == "EX:ZZ").count() == 0
+    assert got.count() == spark.read.parquet(f"{sf01}/bar_store.parquet").count()
