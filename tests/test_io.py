@@ -80,6 +80,11 @@ def test_topic_keys_share_a_partition_and_offsets_grow(spark, sf01):
     assert per_key.where(F.col("n") > 1).count() == 0
 
 
+@pytest.mark.parametrize("name", ["tick_publish", "visa_publish"])
+def test_publish_round_trips_equal_sql(spark, odd, name):
+    assert_same(getattr(Q, name)(spark, odd), duck(odd), S.ORACLE_SQL[name])
+
+
 def test_tick_publish_counts_subscribed_trades(spark, sf01):
     got = Q.tick_publish(spark, sf01)
     subs = {r.symbol for r in spark.read.parquet(f"{sf01}/watchlist.parquet").where("subscribed").collect()}

@@ -250,6 +250,13 @@ VISA_SELECT = f"""
 SELECT * FROM ({VISA_FLATTEN})
 WHERE company IN ('QRTX', 'NXAL') AND "receivedDate" BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'"""
 
+TICK_PUBLISH = f"""
+SELECT symbol AS key, symbol, last_px, "timestamp", volume, condition, message_type
+FROM ({TRADES_NORMALIZE})
+WHERE symbol IN (SELECT symbol FROM watchlist WHERE subscribed)"""
+
+VISA_PUBLISH = f"SELECT * EXCLUDE (response_id, position) FROM ({VISA_FLATTEN})"
+
 ORACLE_SQL = {
     "ohlcv_1m": OHLCV_1M,
     "ohlcv_1m_arrival_order": OHLCV_1M_ARRIVAL_ORDER,
@@ -286,4 +293,6 @@ ORACLE_SQL = {
     "visa_empty_responses": VISA_EMPTY_RESPONSES,
     "responses_rejected": RESPONSES_REJECTED,
     "visa_select": VISA_SELECT,
+    "tick_publish": TICK_PUBLISH,
+    "visa_publish": VISA_PUBLISH,
 }
