@@ -1,26 +1,13 @@
 """Column expressions used across the jobs; all run inside the JVM."""
 
+from tickflow.functions.evaluate import with_evaluated
+from tickflow.functions.keys import symbol_key
+from tickflow.functions.text import WORD_PATTERN, words
 from tickflow.functions.time import (
-    epoch_ms_to_second, floor_to_second, window_start, utc_day_key, utc_epoch_day,
+    epoch_ms_to_second, floor_to_second, utc_day_key, utc_epoch_day, utc_instant, window_start,
 )
-from tickflow.functions.text import WORD_PATTERN, words
-from tickflow.functions.keys import symbol_key
 
 __all__ = [
-    "epoch_ms_to_second", "floor_to_second", "window_start", "utc_day_key", "utc_epoch_day",
-    "WORD_PATTERN", "words", "symbol_key",
+    "epoch_ms_to_second", "floor_to_second", "window_start", "utc_day_key", "utc_epoch_day", "utc_instant",
+    "WORD_PATTERN", "words", "symbol_key", "with_evaluated",
 ]
-
-
-def with_evaluated(df, name: str, expr):
-    """``df`` plus column ``name`` holding ``expr``, evaluated once per row.
-
-    A filter on a parsed column is normally pushed below the projection that
-    computes it, which repeats the parse once per use inside the
-    filter.  Spark moves neither filters nor expressions across a generator,
-    so the value passes through a one-element ``explode``; rows are kept
-    one for one, nulls included.
-    """
-    from pyspark.sql import functions as F
-
-    return df.select("*", F.explode(F.array(expr)).alias(name))
