@@ -6,8 +6,9 @@ Run with ``spark-submit`` (or ``python -m tickflow.cli``), for example::
         daily-load --lake hdfs:///lake --export hdfs:///exports --store hdfs:///serving/stock_px \\
         --day 20260303 --as-of "2026-03-03 01:30:00"
 
-Streaming commands run until stopped; their checkpoints make a restart
-resume where the previous run left off.
+Streaming commands run until stopped, or with ``--once`` process what has
+arrived and stop (for scheduled catch-up runs); their checkpoints make each
+run resume where the previous one left off.
 """
 
 from __future__ import annotations
@@ -39,12 +40,15 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--lake-format", default="parquet", choices=["parquet", "csv", "json"])
     c.add_argument("--quarantine", required=True, help="folder for rejected messages")
     c.add_argument("--checkpoint", required=True)
+    c.add_argument("--once", action="store_true", help="process what is available, then stop")
 
     w = sub.add_parser("live-wages", help="stream 60-second wage averages into a sink table")
     w.add_argument("--topic-path")
     w.add_argument("--bootstrap-servers")
     w.add_argument("--sink", required=True, help="Parquet sink table")
     w.add_argument("--checkpoint", required=True)
+    w.add_argument("--once", action="store_true",
+                   help="process what is available, then stop; windows still open close in a later run")
 
     t = sub.add_parser("publish-ticks", help="publish landed trade frames as tick messages")
     t.add_argument("--frames", required=True, help="Parquet table of landed frames")
@@ -84,7 +88,8 @@ def main(argv: list[str] | None = None) -> None:
         from tickflow.streaming.capture import start_capture
 
         records = read_topic_stream(spark, "ticks.trade", args.topic_path, args.bootstrap_servers)
-        for q in start_capture(records, args.lake, args.quarantine, args.checkpoint, args.lake_format):
+        trigger = {"availableNow": True} if args.once else None
+        for q in start_capture(records, args.lake, args.quarantine, args.checkpoint, args.lake_format, trigger):
             q.awaitTermination()
 
     elif args.command == "live-wages":
@@ -92,7 +97,8 @@ def main(argv: list[str] | None = None) -> None:
         from tickflow.streaming.wages import start_wage_sink
 
         records = read_topic_stream(spark, "visa.applications", args.topic_path, args.bootstrap_servers)
-        start_wage_sink(records, args.sink, args.checkpoint).awaitTermination()
+        trigger = {"availableNow": True} if args.once else None
+        start_wage_sink(records, args.sink, args.checkpoint, trigger=trigger).awaitTermination()
 
     elif args.command == "publish-ticks":
         from tickflow.plans.publish import tick_publish
