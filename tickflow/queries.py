@@ -26,7 +26,7 @@ from tickflow.operators.quality import late_arrivals
 from tickflow.schemas import BAR_COLUMNS, STORED_TICK_COLUMNS, VISA_APPLICATION_COLUMNS, WAGE_WINDOW
 from tickflow.session import work_dir
 from tickflow.sources import lake, tsv
-from tickflow.sources.tables import read_table
+from tickflow.sources.tables import read_table, table_path
 from tickflow.sources.topic import publish, read_topic, read_topic_stream
 from tickflow.streaming import bars as bar_stream
 from tickflow.streaming import capture
@@ -273,7 +273,7 @@ def topic_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def stream_ohlcv_1m(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bars maintained by a stream over the tick topic, after a full replay."""
     base = work_dir(spark, "bar-stream")
-    records = with_control(read_topic_stream(spark, pub.TICK_TOPIC, f"{root.rstrip('/')}/tick_topic.parquet"),
+    records = with_control(read_topic_stream(spark, pub.TICK_TOPIC, table_path(root, "tick_topic")),
                            f"{base}/control")
     q = bar_stream.start_bar_stream(records, f"{base}/bars", f"{base}/checkpoint",
                                     state_partitions=_replay_partitions(spark))
@@ -288,7 +288,7 @@ def stream_ohlcv_1m(spark: SparkSession, root: str) -> DataFrame:
 def tick_capture(spark: SparkSession, root: str) -> DataFrame:
     """The tick topic captured by a stream into a Parquet lake, read back."""
     base = work_dir(spark, "capture")
-    records = read_topic_stream(spark, pub.TICK_TOPIC, f"{root.rstrip('/')}/tick_topic.parquet")
+    records = read_topic_stream(spark, pub.TICK_TOPIC, table_path(root, "tick_topic"))
     queries = capture.start_capture(records, f"{base}/lake", f"{base}/quarantine", f"{base}/checkpoint")
     try:
         for q in queries:
@@ -300,7 +300,7 @@ def tick_capture(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _visa_stream(spark: SparkSession, root: str, base: str) -> DataFrame:
-    records = read_topic_stream(spark, pub.VISA_TOPIC, f"{root.rstrip('/')}/visa_topic.parquet")
+    records = read_topic_stream(spark, pub.VISA_TOPIC, table_path(root, "visa_topic"))
     return with_control(records, f"{base}/control")
 
 
@@ -333,7 +333,7 @@ def stream_wage_avg(spark: SparkSession, root: str) -> DataFrame:
 def wage_avg_wall_clock(spark: SparkSession, root: str) -> DataFrame:
     """Wage averages over 60-second windows of processing time (varies run to run)."""
     base = work_dir(spark, "wage-wall-clock")
-    records = read_topic_stream(spark, pub.VISA_TOPIC, f"{root.rstrip('/')}/visa_topic.parquet")
+    records = read_topic_stream(spark, pub.VISA_TOPIC, table_path(root, "visa_topic"))
     q = start_changelog(wage_stream.wall_clock_wage_stream(records), f"{base}/changelog", f"{base}/checkpoint",
                         state_partitions=_replay_partitions(spark))
     try:

@@ -49,7 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-"))
         root = sc.getCheckpointDir()
-    return root.rstrip("/")
+    return str(root).rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

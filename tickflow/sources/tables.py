@@ -13,7 +13,7 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = False)
     CPU-heavy decode uses every core; a table already split that finely is
     read as it is, with no shuffle.
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{str(root).rstrip('/')}/{name}.parquet")
     return spread_out(df) if spread else df
 
 
@@ -24,4 +24,4 @@ def spread_out(df: DataFrame) -> DataFrame:
 
 
 def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return f"{str(root).rstrip('/')}/{name}.parquet"
