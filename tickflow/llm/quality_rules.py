@@ -92,13 +92,14 @@ def learn_rules(x: dict[str, np.ndarray], bad: np.ndarray) -> list[list[Conditio
     """Rules for the examples marked ``bad``, from their statistics ``x``.
 
     Every third example is set aside for pruning.  A rule that isn't precise
-    enough on those ends the list.
+    enough on those is given up, and the examples it grew from with it.
     """
     aside, left, rules = np.arange(len(bad)) % 3 == 2, np.ones(len(bad), bool), []
     steps = {f: np.unique(np.quantile(v, np.linspace(0, 1, STEPS + 1))) for f, v in x.items()} if len(bad) else {}
-    while len(rules) < MOST_RULES and (left & bad & ~aside).any():
+    growing = ~aside
+    while len(rules) < MOST_RULES and (left & bad & growing).any():
         rule: list[Condition] = []
-        held = left & ~aside
+        held = left & growing
         while (held & ~bad).any():
             p, n = (held & bad).sum(), (held & ~bad).sum()
             best = (0.0, None, None)
@@ -124,7 +125,8 @@ def learn_rules(x: dict[str, np.ndarray], bad: np.ndarray) -> list[list[Conditio
         rule = max((rule[:k] for k in range(1, len(rule) + 1)), key=worth)
         now = _covers(rule, x, len(bad)) & left & aside
         if now.sum() < LEAST_COVERED or (now & bad).sum() < PRECISION * now.sum():
-            break
+            growing &= ~(held & bad)
+            continue
         rules.append(rule)
         left &= ~_covers(rule, x, len(bad))
     return rules

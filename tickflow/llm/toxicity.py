@@ -27,16 +27,20 @@ GROUP_NAMES = (
     "male", "men", "mexican", "muslim", "muslims", "old", "refugees", "straight", "transgender", "white", "women",
     "young")
 NEUTRAL = "people"
+#: Insults are inflected and compounded: how a word begins counts too, by so many letters.
+BEGINNINGS = (4, 5, 7)
 #: At most so many labelled texts are learnt from.
 EXAMPLES = 20_000
 #: At most so many words carry weight, each with at least this evidence (log-likelihood ratio) for a class.
 VOCABULARY, EVIDENCE = 500, 20.0
 #: Cost of large weights; cost of a changed score between a text and its counterfactual.
-RIDGE, FAIRNESS = 0.1, 10.0
+RIDGE, FAIRNESS = 0.01, 10.0
 
 
 def words_of(text: str | None) -> set[str]:
-    return set(WORD.findall((text or "").lower()))
+    """The lower-cased words of a text, and beginnings such as ``idio*``."""
+    words = set(WORD.findall((text or "").lower()))
+    return words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in BEGINNINGS))
 
 
 def telling_words(examples: DataFrame) -> list[str]:
