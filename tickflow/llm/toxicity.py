@@ -51,7 +51,7 @@ def telling_words(examples: DataFrame) -> list[str]:
         for text, toxic in rows:
             texts[toxic] += 1
             seen.update((w, toxic) for w in words_of(text))
-            if len(seen) > 500_000:
+            if len(seen) > 200_000:
                 yield from ((w, t, n) for (w, t), n in seen.items())
                 seen.clear()
         yield from ((w, t, n) for (w, t), n in seen.items())
@@ -71,10 +71,12 @@ def telling_words(examples: DataFrame) -> list[str]:
     return [r.word for r in best.orderBy(F.desc("evidence"), "word").limit(VOCABULARY).collect()]
 
 
-def fit_weights(examples: list[tuple[Iterable[str], int]], vocabulary: list[str],
+def fit_weights(examples: list[tuple[Iterable[str], int, int]], vocabulary: list[str],
                 fairness: float = FAIRNESS) -> dict[str, float]:
     """Logistic regression on the presence of words, by Newton's method.
 
+    ``examples`` are sets of words, the class, and how many texts are like that.
+
     The weight of ``''`` is the constant.  ``fairness`` times the squared change
     of score is added for every group name of an example, swapped in turn for
     each other name and for the neutral word.
@@ -84,23 +86,24 @@ def fit_weights(examples: list[tuple[Iterable[str], int]], vocabulary: list[str]
     at = {w: k for k, w in enumerate(features)}
     x = np.zeros((len(examples), len(features)), np.float32)
     cost = np.diag([1e-6] + [RIDGE] * (len(features) - 1))
-    for row, (words, _) in zip(x, examples):
+    for row, (words, _, n) in zip(x, examples):
         row[0] = 1
         row[[at[w] for w in words if w in at]] = 1
         for name in set(words).intersection(GROUP_NAMES):
             for other in names:
                 if other != name:
                     i, j = at[name], at[other]
-                    cost[i, i] += fairness / len(names)
+                    price = n * fairness / len(names)
+                    cost[i, i] += price
                     if not row[j]:
-                        cost[j, j] += fairness / len(names)
-                        cost[i, j] -= fairness / len(names)
-                        cost[j, i] -= fairness / len(names)
-    y = np.array([t for _, t in examples], np.float32)
+                        cost[j, j] += price
+                        cost[i, j] -= price
+                        cost[j, i] -= price
+    y, times = np.array([t for _, t, _ in examples], float), np.array([n for *_, n in examples], float)
     w = np.zeros(len(features))
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + cost, x.T @ (p - y) + cost @ w)
+        step = np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + cost, x.T @ (times * (p - y)) + cost @ w)
         w -= step
         if np.abs(step).max() < 1e-6:
             break
@@ -123,8 +126,9 @@ def learn_toxicity(examples: DataFrame, key: str = "doc_id") -> dict[str, float]
         for text, toxic in rows:
             yield sorted(words_of(text) & wanted), toxic
 
-    rows = map_rows(chosen.select("text", "toxic"), present, "words array<string>, toxic int").collect()
-    return fit_weights([(r.words, r.toxic) for r in rows], vocabulary)
+    rows = map_rows(chosen.select("text", "toxic"), present, "words array<string>, toxic int")
+    rows = rows.groupBy("words", "toxic").agg(F.count("*").alias("n")).orderBy("words", "toxic").collect()
+    return fit_weights([(r.words, r.toxic, r.n) for r in rows], vocabulary)
 
 
 def score(text: str | None, weights: dict[str, float]) -> float:
