@@ -25,8 +25,8 @@ CHUNK = re.compile(
 PLAIN_WORD = re.compile(f" [{LETTER}]+")
 #: Longer chunks are encoded each time they occur, so that what is remembered stays small.
 LONG_CHUNK = 48
-#: Chunks that a worker remembers; about 150 MB.
-REMEMBERED = 700_000
+#: Chunks that a worker remembers; about 70 MB.
+REMEMBERED = 300_000
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
