@@ -10,7 +10,6 @@ from tickflow.session import work_dir
 from tickflow.sources import jdbc
 from tickflow.sources.topic import read_topic, read_topic_stream
 from tickflow.streaming import wages
-from tickflow.streaming.control import close_all_windows, with_control
 
 
 def test_range_sum(spark):
@@ -44,14 +43,12 @@ def test_wage_stream_into_jdbc_sink(spark, sf01):
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", "pushDownPredicate": "false"}
     base = work_dir(spark, "test-wage-jdbc")
     for run in ("a", "b"):
-        records = with_control(read_topic_stream(spark, VISA_TOPIC, f"{sf01}/visa_topic.parquet"),
-                               f"{base}/{run}/control")
-        q = wages.start_wage_sink_jdbc(records, url, "WAGE_SINK", props, f"{base}/{run}/ck")
+        q = wages.start_wage_stream(read_topic_stream(spark, VISA_TOPIC, f"{sf01}/visa_topic.parquet"), f"{base}/{run}")
         try:
             q.processAllAvailable()
-            close_all_windows(spark, f"{base}/{run}/control", q)
         finally:
             q.stop()
+        wages.close_windows(spark, f"{base}/{run}", wages.jdbc_sink(url, "WAGE_SINK", props))
     got = jdbc.read_table(spark, url, "WAGE_SINK", props)
     got = got.toDF(*[c.lower() for c in got.columns])
     want = Q.wage_avg_60s(spark, sf01)

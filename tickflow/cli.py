@@ -15,6 +15,11 @@ from __future__ import annotations
 
 import argparse
 import sys
+from pathlib import Path
+
+if __package__ in (None, ""):  # started as a file, as spark-submit does
+    sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
+    sys.path.remove(str(Path(__file__).resolve().parent))
 
 from tickflow.session import build_session
 
@@ -45,7 +50,13 @@ def _parser() -> argparse.ArgumentParser:
     w = sub.add_parser("live-wages", help="stream 60-second wage averages into a sink table")
     w.add_argument("--topic-path")
     w.add_argument("--bootstrap-servers")
-    w.add_argument("--sink", required=True, help="Parquet sink table")
+    where = w.add_mutually_exclusive_group(required=True)
+    where.add_argument("--sink", help="Parquet sink table")
+    where.add_argument("--jdbc-url", help="database of a relational sink table")
+    w.add_argument("--jdbc-table", default="wage_windows")
+    w.add_argument("--jdbc-driver", default="org.postgresql.Driver")
+    w.add_argument("--partitions", type=int, required=True,
+                   help="partitions of the topic; a window closes when all have passed it")
     w.add_argument("--checkpoint", required=True)
     w.add_argument("--once", action="store_true",
                    help="process what is available, then stop; windows still open close in a later run")
@@ -94,11 +105,13 @@ def main(argv: list[str] | None = None) -> None:
 
     elif args.command == "live-wages":
         from tickflow.sources.topic import read_topic_stream
-        from tickflow.streaming.wages import start_wage_sink
+        from tickflow.streaming import wages
 
+        sink = (wages.parquet_sink(args.sink) if args.sink
+                else wages.jdbc_sink(args.jdbc_url, args.jdbc_table, {"driver": args.jdbc_driver}))
         records = read_topic_stream(spark, "visa.applications", args.topic_path, args.bootstrap_servers)
         trigger = {"availableNow": True} if args.once else None
-        start_wage_sink(records, args.sink, args.checkpoint, trigger=trigger).awaitTermination()
+        wages.start_wage_stream(records, args.checkpoint, sink, args.partitions, trigger).awaitTermination()
 
     elif args.command == "publish-ticks":
         from tickflow.plans.publish import tick_publish

@@ -13,10 +13,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_epoch_ms(ms) -> Column:
+    """Whether epoch milliseconds lie in the years 1 to 9999."""
+    return _col(ms).between(-62_135_596_800_000, 253_402_300_799_999)
+
+
+def epoch_ms_to_timestamp(ms) -> Column:
+    """Epoch milliseconds to a timestamp; null outside the years 1 to 9999."""
+    return F.when(is_epoch_ms(ms), F.timestamp_millis(_col(ms)))
+
+
 def epoch_ms_to_second(ms) -> Column:
-    """Epoch milliseconds to a timestamp floored to the whole second."""
+    """Epoch milliseconds to a timestamp floored to the whole second; null outside the years 1 to 9999."""
     ms = _col(ms)
-    return F.timestamp_millis(ms - F.pmod(ms, F.lit(1000)))
+    return epoch_ms_to_timestamp(ms - F.pmod(ms, F.lit(1000)))
 
 
 def floor_to_second(ts) -> Column:

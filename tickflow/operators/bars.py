@@ -18,12 +18,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tickflow.functions.exact import merged_sum, partial_sum, sum_value
 from tickflow.functions.time import utc_day_key, window_start
 from tickflow.schemas import BAR_COLUMNS
 
 # Volumes are summed exactly as decimals and rounded to this many places.
 VOLUME_SCALE = 8
-_SUM_TYPE = "decimal(38,18)"
 
 
 def valid_ticks(ticks: DataFrame, time_col: str = "timestamp") -> DataFrame:
@@ -34,9 +34,29 @@ def valid_ticks(ticks: DataFrame, time_col: str = "timestamp") -> DataFrame:
     )
 
 
-def exact_volume_sum(col: Column, scale: int = VOLUME_SCALE) -> Column:
-    """Sum of doubles done in decimal arithmetic, rounded to ``scale`` places."""
-    return F.round(F.sum(col.cast(_SUM_TYPE)), scale).cast("double")
+def bar_parts(ticks: DataFrame, width_minutes: int, time_col: str, order_by: Sequence[str]) -> DataFrame:
+    """What some ticks add to their bars: one row per window and symbol, mergeable by ``merge_bars``."""
+    key = F.struct(*[F.col(c) for c in order_by], F.col("last_px").alias("_px"))
+    return (
+        valid_ticks(ticks, time_col)
+        .groupBy(window_start(F.col(time_col), width_minutes).alias("ts"), F.col("symbol"))
+        .agg(partial_sum(F.col("volume")).alias("volume"), F.min(key).alias("first"), F.max("last_px").alias("high_px"),
+             F.min("last_px").alias("low_px"), F.max(key).alias("last"))
+    )
+
+
+def merge_bars(parts: DataFrame) -> DataFrame:
+    """One row per window and symbol from the parts of several sets of ticks."""
+    return parts.groupBy("ts", "symbol").agg(
+        merged_sum("volume").alias("volume"), F.min("first").alias("first"), F.max("high_px").alias("high_px"),
+        F.min("low_px").alias("low_px"), F.max("last").alias("last"))
+
+
+def finished_bars(parts: DataFrame, volume_scale: int = VOLUME_SCALE) -> DataFrame:
+    """Bars from parts that have no other of the same window and symbol."""
+    return parts.select(
+        "ts", "symbol", sum_value("volume", volume_scale).alias("volume"), F.col("first._px").alias("open_px"),
+        "high_px", "low_px", F.col("last._px").alias("close_px"))
 
 
 def ohlcv(
@@ -54,23 +74,7 @@ def ohlcv(
     are left out; repeated ticks count each time.  With ``sort`` the rows come
     ordered by ``ts`` then ``symbol``.
     """
-    key = F.struct(*[F.col(c) for c in order_by], F.col("last_px").alias("_px"))
-    bars = (
-        valid_ticks(ticks, time_col)
-        .groupBy(window_start(F.col(time_col), width_minutes).alias("ts"), F.col("symbol"))
-        .agg(
-            exact_volume_sum(F.col("volume"), volume_scale).alias("volume"),
-            F.min(key).alias("_first"),
-            F.max("last_px").alias("high_px"),
-            F.min("last_px").alias("low_px"),
-            F.max(key).alias("_last"),
-        )
-        .select(
-            "ts", "symbol", "volume",
-            F.col("_first._px").alias("open_px"), "high_px", "low_px",
-            F.col("_last._px").alias("close_px"),
-        )
-    )
+    bars = finished_bars(bar_parts(ticks, width_minutes, time_col, order_by), volume_scale)
     return bars.orderBy("ts", "symbol") if sort else bars
 
 

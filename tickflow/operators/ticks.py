@@ -8,32 +8,59 @@ rejected row with a reason, and the two together account for the input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from tickflow.functions import with_evaluated
 from tickflow.functions.keys import symbol_key
-from tickflow.functions.time import epoch_ms_to_second, floor_to_second, utc_day_key
-from tickflow.schemas import CORRUPT, FRAME_TRADE, TICK_MESSAGE, with_corrupt
+from tickflow.functions.time import epoch_ms_to_second, floor_to_second, is_epoch_ms, utc_day_key
+from tickflow.schemas import CORRUPT, FRAME_TRADE, TICK_MESSAGE
 
 # Reasons a message or frame is rejected.
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "true"}
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+}
+MESSAGE_OPTIONS = JSON_OPTIONS | {"allowSingleQuotes": "true"}
 REQUIRED_TICK_FIELDS = ("symbol", "timestamp", "last_px", "volume")
 
 
-def non_string_value(fields) -> str:
-    """A pattern finding a key among ``fields`` whose value is present but not a string.
+def one_object(text: Column, schema: T.StructType, options: dict) -> Column:
+    """``text`` parsed as a single JSON object of ``schema``.
 
-    Spark's JSON reader turns a number or object into its text when the
-    schema asks for a string; this finds such values in the raw payload.
+    A struct of ``one`` (null unless the text is one object) and the corrupt
+    column, which is set if the text is anything else or a value has the wrong
+    type.  The JSON reader stops at the end of the first value, so the text is
+    read as the only element of a list with a field after it: whatever follows
+    the object then breaks the list, adds to it or hides that field.
     """
-    keys = "|".join(fields)
-    return r"""[{,]\s*["'](?:""" + keys + r""")["']\s*:\s*+(?!["']|null\b)"""
-
-
-_NON_STRING_SYMBOL = non_string_value(["symbol"])
+    wrapped = T.StructType([
+        T.StructField("list", T.ArrayType(schema)), T.StructField("end", T.IntegerType()),
+        T.StructField(CORRUPT, T.StringType())])
+    found = F.from_json(F.concat(F.lit('{"list":['), text, F.lit('],"end":1}')), wrapped, options)
+    return F.transform(F.array(found), lambda p: F.struct(
+        F.when((F.size(p["list"]) == 1) & (p["end"] == 1), F.get(p["list"], F.lit(0))).alias("one"),
+        F.when(p[CORRUPT].isNotNull() | p["end"].isNull() | (F.size(p["list"]) != 1) | F.get(p["list"], F.lit(0)).isNull(),
+               text).alias(CORRUPT)))[0]
+
+
+def has_other_than_string(text: Column, fields: Sequence[str]) -> Column:
+    """Whether one of the top-level ``fields`` of an object holds a value that isn't a string.
+
+    The JSON reader turns a number or object into its text when the schema asks
+    for a string.  A quick pattern finds the few payloads where that may have
+    happened, and only those are read again with the values' own types.
+    """
+    maybe = r"""["'](?:""" + "|".join(fields) + r""")["']\s*:\s*+(?!["']|null\b)"""
+    typed = F.from_json(text, T.StructType([T.StructField(f, T.VariantType()) for f in fields]),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "true"})
+    kinds = F.transform(F.array(typed), lambda v: F.array(*(F.schema_of_variant(v[f]) for f in fields)))[0]
+    return F.when(text.rlike(maybe), F.exists(kinds, lambda k: ~F.coalesce(k, F.lit("VOID")).isin("STRING", "VOID"))
+                  ).otherwise(False)
 
 
 def value_text(col: str = "value") -> Column:
@@ -55,32 +82,33 @@ def json_ready(text: Column) -> Column:
     return F.when(F.instr(text, "\\x") > 0, F.regexp_replace(text, _HEX_ESCAPE, "$1\\\\u00$2")).otherwise(text)
 
 
-def _is_blank(text: Column) -> Column:
-    return text.isNull() | (F.length(F.trim(text)) == 0)
+def is_blank(text: Column) -> Column:
+    """Null, empty or only white space."""
+    return text.isNull() | text.rlike(r"^\s*$")
 
 
 def parse_ticks(records: DataFrame) -> DataFrame:
     """Topic records with the decoded message in ``m`` and its ``reason``.
 
     ``reason`` is null for a good tick, ``malformed`` when the payload is not
-    one object or a required field has the wrong type, and ``missing_field``
+    one object, a required field has the wrong type or the trade time lies
+    outside the years 1 to 9999, and ``missing_field``
     when the payload is empty or a required field is absent or null.
     """
-    text = value_text()
-    parsed = with_evaluated(
-        records.withColumn("_text", text), "m",
-        F.from_json(json_ready(F.col("_text")), with_corrupt(TICK_MESSAGE), JSON_OPTIONS),
-    )
-    missing = _is_blank(F.col("_text"))
+    parsed = with_evaluated(records.withColumn("_text", value_text()), "_json", json_ready(F.col("_text")))
+    text = F.col("_json")
+    parsed = with_evaluated(parsed, "_parsed", one_object(text, TICK_MESSAGE, MESSAGE_OPTIONS))
+    parsed = parsed.withColumn("m", F.col("_parsed.one"))
+    missing = F.lit(False)
     for f in REQUIRED_TICK_FIELDS:
         missing = missing | F.col("m." + f).isNull()
     reason = (
-        F.when(_is_blank(F.col("_text")), F.lit(MISSING_FIELD))
-        .when(F.col("m").isNull() | F.col("m." + CORRUPT).isNotNull(), F.lit(MALFORMED))
-        .when(F.col("m.symbol").isNotNull() & F.col("_text").rlike(_NON_STRING_SYMBOL), F.lit(MALFORMED))
+        F.when(is_blank(F.col("_text")), F.lit(MISSING_FIELD))
+        .when(F.col("_parsed." + CORRUPT).isNotNull() | has_other_than_string(text, ["symbol"]), F.lit(MALFORMED))
+        .when(F.col("m.timestamp").isNotNull() & ~is_epoch_ms(F.col("m.timestamp")), F.lit(MALFORMED))
         .when(missing, F.lit(MISSING_FIELD))
     )
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop("_json", "_parsed")
 
 
 def condition_text(c: Column) -> Column:
@@ -125,24 +153,18 @@ def rejected_ticks(records: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- trade frames
 
-_FRAME_FAST = T.StructType([
+_FRAME = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("data", T.ArrayType(FRAME_TRADE)),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 # Tolerant form: ``data`` kept as raw JSON text, so only text that is not one
-# object at all lands in the corrupt column.
+# object at all counts as corrupt.
 _FRAME_TOLERANT = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("data", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 
-def _is_object_text(text: Column) -> Column:
-    return F.ltrim(text).startswith("{")
-
-
 def parse_frames(frames: DataFrame, col: str = "frame") -> DataFrame:
     """Frames with ``ok`` (the text is one JSON object), ``type`` and ``trades``.
 
@@ -151,21 +173,22 @@ def parse_frames(frames: DataFrame, col: str = "frame") -> DataFrame:
     tolerantly, element by element, so a bad field nulls only itself.
     """
     text = F.col(col)
-    out = with_evaluated(frames, "_fast", F.from_json(text, _FRAME_FAST, JSON_OPTIONS))
-    clean = F.col("_fast").isNotNull() & F.col("_fast." + CORRUPT).isNull()
-    out = with_evaluated(out, "_tol", F.when(~clean, F.from_json(text, _FRAME_TOLERANT, JSON_OPTIONS)))
-    tol_ok = (
-        F.col("_tol").isNotNull() & F.col("_tol." + CORRUPT).isNull() & _is_object_text(text)
-    )
+    out = with_evaluated(frames, "_fast", one_object(text, _FRAME, JSON_OPTIONS))
+    clean = F.col("_fast.one").isNotNull() & F.col("_fast." + CORRUPT).isNull() & ~text.rlike(r'"s"\s*:\s*+(?!"|null\b)')
+    out = with_evaluated(out, "_tol", F.when(~clean, one_object(text, _FRAME_TOLERANT, JSON_OPTIONS)))
+    tol_ok = F.col("_tol.one").isNotNull() & F.col("_tol." + CORRUPT).isNull()
     slow_trades = F.transform(
-        F.from_json(F.col("_tol.data"), T.ArrayType(T.StringType())),
-        lambda e: F.from_json(e, FRAME_TRADE, {"mode": "PERMISSIVE", "allowSingleQuotes": "true"}),
+        F.from_json(F.col("_tol.one.data"), T.ArrayType(T.StringType())),
+        lambda e: F.when(
+            F.ltrim(e).startswith("{"),
+            F.from_json(e, FRAME_TRADE, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}).withField(
+                "s", F.when(~has_other_than_string(e, ["s"]), F.get_json_object(e, "$.s")))),
     )
-    out = with_evaluated(out, "trades", F.when(clean, F.col("_fast.data")).when(tol_ok, slow_trades))
+    out = with_evaluated(out, "trades", F.when(clean, F.col("_fast.one.data")).when(tol_ok, slow_trades))
     return out.select(
         "*",
         (clean | tol_ok).alias("ok"),
-        F.when(clean, F.col("_fast.type")).otherwise(F.col("_tol.type")).alias("type"),
+        F.when(clean, F.col("_fast.one.type")).otherwise(F.col("_tol.one.type")).alias("type"),
     ).drop("_fast", "_tol")
 
 

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tickflow.functions.time import epoch_ms_to_timestamp
 from tickflow.operators import bars as bar_ops
 from tickflow.operators import serving as serving_ops
 from tickflow.operators import ticks as tick_ops
@@ -23,7 +24,7 @@ from tickflow.operators import words as word_ops
 from tickflow.plans import publish as pub
 from tickflow.plans.serving import load_bars, read_store
 from tickflow.operators.quality import late_arrivals
-from tickflow.schemas import BAR_COLUMNS, STORED_TICK_COLUMNS, VISA_APPLICATION_COLUMNS, WAGE_WINDOW
+from tickflow.schemas import STORED_TICK_COLUMNS, VISA_APPLICATION_COLUMNS
 from tickflow.session import work_dir
 from tickflow.sources import lake, tsv
 from tickflow.sources.tables import read_table, table_path
@@ -32,7 +33,6 @@ from tickflow.streaming import bars as bar_stream
 from tickflow.streaming import capture
 from tickflow.streaming import wages as wage_stream
 from tickflow.streaming.changelog import latest, start_changelog
-from tickflow.streaming.control import close_all_windows, with_control
 
 DAY = "20260303"
 DAY_TICKERS = ("NOVEXZRKOUSDT", "KAPRAZRKO-USD", "ORBEXVNTRUSDT", "TALIXPLXE-EUR")
@@ -89,13 +89,13 @@ def frame_bars_1m(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bars straight from landed trade frames."""
     trades = tick_ops.normalize_trades(read_table(spark, root, "trade_frames"))
     trades = trades.withColumn("trade_ms", F.col("timestamp")).withColumn(
-        "timestamp", F.timestamp_millis(F.col("trade_ms")))
+        "timestamp", epoch_ms_to_timestamp("trade_ms"))
     return bar_ops.ohlcv(trades, 1, "timestamp", ("trade_ms", "frame_seq", "position"))
 
 
 def topic_bars_1m(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bars backfilled in batch from the tick topic."""
-    ticks = tick_ops.decode_ticks(read_table(spark, root, "tick_topic", spread=True))
+    ticks = tick_ops.decode_ticks(read_table(spark, root, "tick_topic"))
     return bar_ops.ohlcv(ticks, 1, "timestamp", ("timestamp", "offset", "partition"))
 
 
@@ -113,12 +113,12 @@ def frames_rejected(spark: SparkSession, root: str) -> DataFrame:
 
 def ticks_decode(spark: SparkSession, root: str) -> DataFrame:
     """Valid tick messages of the topic as stored ticks with broker metadata."""
-    return tick_ops.decode_ticks(read_table(spark, root, "tick_topic", spread=True))
+    return tick_ops.decode_ticks(read_table(spark, root, "tick_topic"))
 
 
 def ticks_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Tick messages that fail decoding, with the reason."""
-    return tick_ops.rejected_ticks(read_table(spark, root, "tick_topic", spread=True))
+    return tick_ops.rejected_ticks(read_table(spark, root, "tick_topic"))
 
 
 def lake_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -151,12 +151,12 @@ def visa_select(spark: SparkSession, root: str, companies: Sequence[str] = VISA_
 
 def visa_decode(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed visa topic messages as typed applications."""
-    return visa_ops.decode_applications(read_table(spark, root, "visa_topic", spread=True))
+    return visa_ops.decode_applications(read_table(spark, root, "visa_topic"))
 
 
 def visa_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Visa topic messages that fail decoding, with the reason."""
-    return visa_ops.rejected_applications(read_table(spark, root, "visa_topic", spread=True))
+    return visa_ops.rejected_applications(read_table(spark, root, "visa_topic"))
 
 
 def wage_avg_60s(spark: SparkSession, root: str) -> DataFrame:
@@ -192,12 +192,12 @@ def load_initial(spark: SparkSession, root: str) -> DataFrame:
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every distinct word over all document texts."""
-    return word_ops.word_counts(read_table(spark, root, "documents", spread=True))
+    return word_ops.word_counts(read_table(spark, root, "documents"))
 
 
 def text_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every word occurrence of every document with its position."""
-    return word_ops.tokens(read_table(spark, root, "documents", spread=True))
+    return word_ops.tokens(read_table(spark, root, "documents"))
 
 
 # ------------------------------------------------------------ lake writes
@@ -262,7 +262,7 @@ def topic_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return parsed.select(
         F.col("key").cast("string").alias("key"), F.col("m.symbol").alias("symbol"),
         F.col("m.last_px").alias("last_px"),
-        F.timestamp_millis(F.col("m.timestamp")).alias("timestamp"),
+        epoch_ms_to_timestamp("m.timestamp").alias("timestamp"),
         F.col("m.volume").alias("volume"), tick_ops.condition_text(F.col("m.condition")).alias("condition"),
         F.col("m.message_type").alias("message_type"),
     )
@@ -270,19 +270,19 @@ def topic_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
+def _replay(query) -> None:
+    """Let a stream read all that has arrived, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def stream_ohlcv_1m(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bars maintained by a stream over the tick topic, after a full replay."""
     base = work_dir(spark, "bar-stream")
-    records = with_control(read_topic_stream(spark, pub.TICK_TOPIC, table_path(root, "tick_topic")),
-                           f"{base}/control")
-    q = bar_stream.start_bar_stream(records, f"{base}/bars", f"{base}/checkpoint",
-                                    state_partitions=_replay_partitions(spark))
-    try:
-        q.processAllAvailable()
-        close_all_windows(spark, f"{base}/control", q)
-    finally:
-        q.stop()
-    return spark.read.parquet(f"{base}/bars").select(*BAR_COLUMNS).orderBy("ts", "symbol")
+    _replay(bar_stream.start_bar_stream(read_topic_stream(spark, pub.TICK_TOPIC, table_path(root, "tick_topic")), base))
+    return bar_stream.read_bars(spark, base).orderBy("ts", "symbol")
 
 
 def tick_capture(spark: SparkSession, root: str) -> DataFrame:
@@ -299,35 +299,21 @@ def tick_capture(spark: SparkSession, root: str) -> DataFrame:
     return lake.read_lake(spark, f"{base}/lake").select(*STORED_TICK_COLUMNS)
 
 
-def _visa_stream(spark: SparkSession, root: str, base: str) -> DataFrame:
-    records = read_topic_stream(spark, pub.VISA_TOPIC, table_path(root, "visa_topic"))
-    return with_control(records, f"{base}/control")
-
-
 def live_wages(spark: SparkSession, root: str) -> DataFrame:
     """The wage sink table after the visa topic has been replayed by the stream."""
     base = work_dir(spark, "live-wages")
-    q = wage_stream.start_wage_sink(_visa_stream(spark, root, base), f"{base}/sink", f"{base}/checkpoint",
-                                    state_partitions=_replay_partitions(spark))
-    try:
-        q.processAllAvailable()
-        close_all_windows(spark, f"{base}/control", q)
-    finally:
-        q.stop()
+    sink = wage_stream.parquet_sink(f"{base}/sink")
+    records = read_topic_stream(spark, pub.VISA_TOPIC, table_path(root, "visa_topic"))
+    _replay(wage_stream.start_wage_stream(records, f"{base}/checkpoint"))
+    wage_stream.close_windows(spark, f"{base}/checkpoint", sink)
     return wage_stream.read_sink(spark, f"{base}/sink")
 
 
 def stream_wage_avg(spark: SparkSession, root: str) -> DataFrame:
-    """Wage windows emitted once each, when closed, by a stream over the visa topic."""
+    """Wage windows kept by a stream over the visa topic, once each."""
     base = work_dir(spark, "wage-stream")
-    q = wage_stream.start_wage_files(_visa_stream(spark, root, base), f"{base}/windows", f"{base}/checkpoint",
-                                     state_partitions=_replay_partitions(spark))
-    try:
-        q.processAllAvailable()
-        close_all_windows(spark, f"{base}/control", q)
-    finally:
-        q.stop()
-    return spark.read.schema(WAGE_WINDOW).parquet(f"{base}/windows")
+    _replay(wage_stream.start_wage_stream(read_topic_stream(spark, pub.VISA_TOPIC, table_path(root, "visa_topic")), base))
+    return wage_stream.read_wages(spark, base)
 
 
 def wage_avg_wall_clock(spark: SparkSession, root: str) -> DataFrame:
@@ -336,8 +322,5 @@ def wage_avg_wall_clock(spark: SparkSession, root: str) -> DataFrame:
     records = read_topic_stream(spark, pub.VISA_TOPIC, table_path(root, "visa_topic"))
     q = start_changelog(wage_stream.wall_clock_wage_stream(records), f"{base}/changelog", f"{base}/checkpoint",
                         state_partitions=_replay_partitions(spark))
-    try:
-        q.processAllAvailable()
-    finally:
-        q.stop()
+    _replay(q)
     return latest(spark, f"{base}/changelog", ["job_title", "window_end"], ["average_lower_bound"])

@@ -17,8 +17,12 @@ from tickflow.schemas import LAKE_PARTITIONS, STORED_TICK, STORED_TICK_COLUMNS
 
 FORMATS = ("parquet", "csv", "json")
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# CSV quoting: RFC 4180 style, so a condition such as ["1","12"] round-trips.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
+# RFC 4180 quoting keeps quotes and line breaks; outer blanks stay, and null differs from ''.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "timestampFormat": TIME_FORMAT, "timeZone": "UTC",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N",
+    "multiLine": "true",
+}
 JSON_OPTIONS = {"timeZone": "UTC"}
 
 

@@ -5,22 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
-    """The Parquet table ``name`` under the folder ``root``.
-
-    With ``spread``, a table that reads as fewer partitions than the cluster
-    has cores (one small file, say) is redistributed round-robin first, so a
-    CPU-heavy decode uses every core; a table already split that finely is
-    read as it is, with no shuffle.
-    """
-    df = spark.read.parquet(f"{str(root).rstrip('/')}/{name}.parquet")
-    return spread_out(df) if spread else df
-
-
-def spread_out(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the default parallelism."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` under the folder ``root``."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def table_path(root: str, name: str) -> str:

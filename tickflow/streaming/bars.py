@@ -1,68 +1,31 @@
 """One-minute bars maintained from the tick topic as a stream.
 
-Ticks are decoded as in the batch path, the watermark follows trade time
-with an allowed lateness larger than the longest broker delay, and each bar
-is appended once, when its minute is closed, with its final values.  The
-file sink commits each micro-batch exactly once, so a restart from the
-checkpoint gives the same bars.
+Each micro-batch adds its part of every bar it touches; reading merges the
+parts.  A tick joins the bar of its trade minute however late it arrives, and
+the bars equal those of a batch run whatever the micro-batch boundaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.functions.time import epoch_ms_to_second
-from tickflow.operators.bars import exact_volume_sum
-from tickflow.operators.ticks import parse_ticks
-from tickflow.session import start_stream
-from tickflow.streaming.control import drop_control, is_control
+from tickflow.operators.bars import bar_parts, finished_bars, merge_bars
+from tickflow.operators.ticks import decode_ticks
+from tickflow.streaming.partials import read_partials, start_partials
 
-# Ticks reach the broker up to 90 minutes after trade time; allow more.
-DEFAULT_LATENESS = "3 hours"
+ORDER = ("timestamp", "offset", "partition")
 
 
-def bar_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """A streaming DataFrame of closed one-minute bars from topic records.
+def start_bar_stream(records: DataFrame, checkpoint: str, trigger: dict | None = None):
+    """Keep the bars of a stream of tick topic records under ``checkpoint``; returns the running query."""
+    parts = {"bars": lambda batch: bar_parts(decode_ticks(batch), 1, "timestamp", ORDER)}
+    return start_partials(records, parts, checkpoint, trigger)
 
-    Ordering within a bar is (trade time, offset, partition); on full ties
-    the smallest price opens and the largest closes.
-    """
-    parsed = parse_ticks(records)
-    event_time = F.when(is_control(), F.col("timestamp")).otherwise(epoch_ms_to_second(F.col("m.timestamp")))
-    ticks = parsed.select(
-        "topic", "partition", "offset", "reason",
-        F.col("m.symbol").alias("symbol"), F.col("m.last_px").alias("last_px"),
-        F.col("m.volume").alias("volume"), event_time.alias("event_time"),
-    )
-    good = F.col("reason").isNull()
-    for c in ("symbol", "last_px", "volume", "event_time"):
-        good = good & F.col(c).isNotNull()
-    ticks = (
-        ticks.where(is_control() | good)
-        .withWatermark("event_time", lateness)
-        .where(drop_control("event_time"))
-    )
-    key = F.struct("event_time", "offset", "partition", F.col("last_px").alias("_px"))
-    return (
-        ticks
-        .groupBy(F.window("event_time", "1 minute").alias("w"), "symbol")
-        .agg(
-            exact_volume_sum(F.col("volume")).alias("volume"),
-            F.min(key).alias("_first"), F.max("last_px").alias("high_px"),
-            F.min("last_px").alias("low_px"), F.max(key).alias("_last"),
-        )
-        .select(
-            F.col("w.start").alias("ts"), "symbol", "volume", F.col("_first._px").alias("open_px"),
-            "high_px", "low_px", F.col("_last._px").alias("close_px"),
-        )
-    )
 
+def read_bars(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The bars of all ticks read so far, once each.
 
-def start_bar_stream(records: DataFrame, sink_path: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                     state_partitions: int | None = None):
-    """Append closed bars to Parquet files at ``sink_path``; returns the running query."""
-    writer = (
-        bar_stream(records, lateness).writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
-    return start_stream(writer, records.sparkSession, state_partitions, sink_path)
+    Within a bar ticks follow (trade time, offset, partition); on full ties the
+    smallest price opens and the largest closes.
+    """
+    return finished_bars(merge_bars(read_partials(spark, checkpoint, "bars")))
