@@ -70,6 +70,11 @@ def read_lake(
     return df.withColumn("condition", F.coalesce(F.col("condition"), F.lit(""))).select(*STORED_TICK_COLUMNS)
 
 
+def read_lake_stream(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Stored ticks of the lake's files as they arrive, from the first file on; new folders are picked up."""
+    return spark.readStream.schema(STORED_TICK).options(**format_options(fmt)).format(fmt).load(root)
+
+
 def lake_stream_sink(stream: DataFrame, root: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None):
     """Start appending a stream of stored ticks to the lake; returns the query.
 

@@ -22,10 +22,16 @@ def start_bar_stream(records: DataFrame, checkpoint: str, trigger: dict | None =
     return start_partials(records, parts, checkpoint, trigger)
 
 
+def start_lake_bar_stream(ticks: DataFrame, checkpoint: str, trigger: dict | None = None):
+    """Keep the bars of a stream of stored ticks, such as the files arriving in a lake; returns the running query."""
+    parts = {"bars": lambda batch: bar_parts(batch, 1, "timestamp", ORDER[:2])}
+    return start_partials(ticks, parts, checkpoint, trigger)
+
+
 def read_bars(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The bars of all ticks read so far, once each.
 
-    Within a bar ticks follow (trade time, offset, partition); on full ties the
+    Within a bar ticks follow (trade time, offset, topic partition if known); on full ties the
     smallest price opens and the largest closes.
     """
     return finished_bars(merge_bars(read_partials(spark, checkpoint, "bars")))
