@@ -25,8 +25,8 @@ CHUNK = re.compile(
 PLAIN_WORD = re.compile(f" [{LETTER}]+")
 #: Longer chunks are encoded each time they occur, so that what is remembered stays small.
 LONG_CHUNK = 48
-#: Chunks that a worker remembers; about 70 MB.
-REMEMBERED = 300_000
+#: Chunks that a worker remembers; about 140 MB.
+REMEMBERED = 600_000
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -43,6 +43,9 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that start with a space
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         self.known: dict[str, bytes] = {}
 
     def _learn(self, chunks: list[str]) -> dict[str, bytes]:
@@ -52,10 +55,9 @@ class Encoder:
             (words if PLAIN_WORD.fullmatch(c) else others).append(c)
         found = {}
         if words:
-            e = self.tokenizer.encode("".join(words), add_special_tokens=False)
-            raw = np.asarray(e.ids, "<u4").tobytes()
-            ends = [4 * i for i in (np.flatnonzero(np.diff(e.word_ids)) + 1).tolist()] + [len(raw)]
-            found = {w: raw[a:b] for w, a, b in zip(words, [0, *ends], ends)}
+            ids = np.asarray(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
+            raw, starts = ids.tobytes(), (4 * np.flatnonzero(self.after_space[ids])).tolist()
+            found = {w: raw[a:b] for w, a, b in zip(words, starts, [*starts[1:], len(raw)], strict=True)}
         for c, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             found[c] = np.asarray(e.ids, "<u4").tobytes()
         return found
@@ -63,17 +65,16 @@ class Encoder:
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; none for an empty text or null."""
         chunks = CHUNK.findall(text or "")
-        new = set(chunks).difference(self.known)
-        if new:
+        ids = list(map(self.known.get, chunks))
+        if None in ids:
+            new = [k for k, x in enumerate(ids) if x is None]
+            learnt = self._learn(list({chunks[k] for k in new}))
+            for k in new:
+                ids[k] = learnt[chunks[k]]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-                new = set(chunks)
-            self.known.update(self._learn(list(new)))
-        ids = b"".join(map(self.known.__getitem__, chunks))
-        for c in new:
-            if len(c) > LONG_CHUNK:
-                del self.known[c]
-        return ids
+            self.known.update((c, x) for c, x in learnt.items() if len(c) <= LONG_CHUNK)
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=2)
