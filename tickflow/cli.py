@@ -34,7 +34,13 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--lake", required=True, help="tick lake root")
         s.add_argument("--lake-format", default="parquet", choices=["parquet", "csv", "json"])
         s.add_argument("--export", required=True, help="root of the TSV bar exports")
-        s.add_argument("--store", required=True, help="Parquet serving table")
+        where = s.add_mutually_exclusive_group(required=True)
+        where.add_argument("--store", help="Parquet serving table")
+        where.add_argument("--jdbc-url", help="database of a relational serving table")
+        s.add_argument("--jdbc-table", default="stock_px")
+        s.add_argument("--jdbc-driver", default="org.postgresql.Driver")
+        s.add_argument("--policy", default="catch_up", choices=["catch_up", "latest", "repair", "initial"],
+                       help="which bars are added; repair fills gaps, as after a failed load")
         s.add_argument("--as-of", required=True, help="only bars whose minute ended by then are loaded (UTC)")
     d.add_argument("--day", required=True, help="trade day, yyyyMMdd")
 
@@ -45,6 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--lake-format", default="parquet", choices=["parquet", "csv", "json"])
     c.add_argument("--quarantine", required=True, help="folder for rejected messages")
     c.add_argument("--checkpoint", required=True)
+    c.add_argument("--starting", default="earliest", choices=["earliest", "latest"],
+                   help="where a first start begins on Kafka; later ones go on from the checkpoint")
+    c.add_argument("--max-per-batch", type=int, help="most Kafka offsets, or files of a topic log, in a micro-batch")
     c.add_argument("--once", action="store_true", help="process what is available, then stop")
 
     w = sub.add_parser("live-wages", help="stream 60-second wage averages into a sink table")
@@ -86,19 +95,22 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command in ("daily-load", "backfill"):
         from tickflow.plans import daily
+        from tickflow.sources.jdbc import BarTable
         from tickflow.sources.lake import read_lake
 
+        store = args.store or BarTable(args.jdbc_url, args.jdbc_table, {"driver": args.jdbc_driver})
         ticks = read_lake(spark, args.lake, args.lake_format)
         if args.command == "daily-load":
-            daily.daily_bars_load(spark, ticks, args.day, args.export, args.store, args.as_of)
+            daily.daily_bars_load(spark, ticks, args.day, args.export, store, args.as_of, args.policy)
         else:
-            daily.bars_backfill(spark, ticks, args.export, args.store, args.as_of)
+            daily.bars_backfill(spark, ticks, args.export, store, args.as_of, policy=args.policy)
 
     elif args.command == "capture":
         from tickflow.sources.topic import read_topic_stream
         from tickflow.streaming.capture import start_capture
 
-        records = read_topic_stream(spark, "ticks.trade", args.topic_path, args.bootstrap_servers)
+        records = read_topic_stream(spark, "ticks.trade", args.topic_path, args.bootstrap_servers, args.starting,
+                                    args.max_per_batch, args.max_per_batch)
         trigger = {"availableNow": True} if args.once else None
         for q in start_capture(records, args.lake, args.quarantine, args.checkpoint, args.lake_format, trigger):
             q.awaitTermination()
