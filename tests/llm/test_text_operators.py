@@ -69,6 +69,26 @@ def test_personal_data_is_redacted(spark):
     assert clean.where("doc_id = 9").first().text == "é [EMAIL], [IP] or 300.1.1.1, [CARD], [PHONE]."
 
 
+def test_numbers_in_a_row_are_found_one_by_one():
+    # Numbers made up for the test; the card numbers are well-known test numbers.
+    phone, cards, ip = "+1 (826) 555-4081", ("4111111111111111", "5555555555554444"), "190.137.223.204"
+    split = "4111 1111 1111 1111", "5555 5555 5555 4444", "4012 8888 8888 1881"
+    for row in ([phone, ip], [phone, cards[0]], [phone, split[0]], cards, [cards[0], ip], split, [*cards, ip, phone]):
+        text = "é " + " ".join(row) + "."
+        found = personal_data.Model().find(text)[1]
+        assert [text[a:b] for _, a, b in found] == list(row)
+    for text, part in ((f"{phone} 75001", phone), (f"12 {split[0]} 123", split[0]), ("+44 20 7946 0958 750011", "+44 20 7946 0958")):
+        assert [text[a:b] for _, a, b in personal_data.Model().find(text)[1]] == [part]
+    assert personal_data.Model().find(" ".join(str(n) for n in range(10, 99)))[1] == []
+
+
+def test_parts_of_a_row_are_proposed_with_their_check_digit():
+    text = "4111111111111111 5555555555554445"  # made up: a test number, and one with a wrong check digit
+    rows = {span: features for span, features in personal_data.proposals(text)}
+    right, wrong = rows[2, 0, 16], rows[2, 17, 33]
+    assert (2, 0, 33) in rows and right != wrong
+
+
 def test_statistics_and_rules(spark):
     docs = spark.createDataFrame(ODD, SCHEMA).withColumn("words", F.lit("clash"))
     rows = {r.doc_id: r for r in quality_rules.text_statistics(docs).collect()}
