@@ -128,6 +128,17 @@ def test_license_names_and_notices(spark):
     assert [p.word for p in rows[9].places] == [0, 2] and not rows[1].places and rows[1].n_words == 0
 
 
+def test_notices_of_related_licenses_are_told_apart(spark):
+    T = license_scan.TEMPLATES
+    texts = [(T[k], [k]) for k in T] + [
+        ("Released under the MIT License.", ["mit"]), ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"]),
+        ("Licensed under CC BY-NC-SA 4.0", ["cc-by-nc-sa"]), ("Released under the Example License", []),
+        (f"{T['gpl']} {T['lgpl']}", ["gpl", "lgpl"])]
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: [n.label for n in r.notices] for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {k: labels for k, (_, labels) in enumerate(texts)}
+
+
 def test_templates_equal_plain_containment():
     random = np.random.default_rng(3)
     words = [f"w{k}" for k in range(30)]

@@ -6,6 +6,9 @@ corpus first.  A template can then miss so few words that a matching block must
 hold one of its first few, its prefix: blocks are only compared with templates
 whose prefix they touch, if they are long enough, and only while the words still
 to come can reach the threshold.
+
+Notices of one sentence name their licence in a word or two, so a block must
+hold all their words.
 """
 
 from __future__ import annotations
@@ -32,10 +35,37 @@ TEMPLATES = {
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided "
            "that the following conditions are met",
     "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
+    "cc-by-nc": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "cc-by-nc-nd": "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 "
+                   "international license",
+    "cc-by-nc-sa": "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 "
+                   "international license",
+    "cc-by-nd": "this work is licensed under a creative commons attribution noderivatives 4 0 international license",
+    "cc-by-sa": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
     "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
            "general public license as published by the free software foundation",
+    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+           "granted provided that the above copyright notice and this permission notice appear in all copies",
+    "lgpl": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+            "general public license as published by the free software foundation",
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
            "associated documentation files",
+    "mpl": "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was "
+           "not distributed with this file you can obtain one at",
+}
+#: Notices of one sentence, by label.
+SHORT_NOTICES = {
+    "apache": "licensed under the apache license",
+    "bsd": "released under the bsd license",
+    "cc-by-nc": "licensed under cc by nc 4 0",
+    "cc-by-nc-nd": "licensed under cc by nc nd 4 0",
+    "cc-by-nc-sa": "licensed under cc by nc sa 4 0",
+    "cc-by-nd": "licensed under cc by nd 4 0",
+    "cc-by-sa": "licensed under cc by sa 4 0",
+    "isc": "released under the isc license",
+    "lgpl": "under the gnu lesser general public license",
+    "mit": "released under the mit license",
+    "mpl": "under the mozilla public license",
 }
 CONTAINMENT = 0.8
 #: All but 0-9, a-z and what lies beyond ASCII ends a word.
@@ -64,6 +94,7 @@ class TemplateIndex:
     """Templates filed under the words of their prefix."""
 
     def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], containment: float):
+        self.containment = containment
         self.order = lambda w: (frequency.get(w, 0), w)
         self.templates = [(label, sorted(set(words_of(t)), key=self.order)) for label, t in templates.items()]
         self.least = [math.ceil(containment * len(words) - 1e-9) for _, words in self.templates]
@@ -94,6 +125,20 @@ class TemplateIndex:
                     if common >= self.least[k]:
                         yield label, common / len(words)
 
+    def closest(self, block: set[bytes]) -> list[tuple[str, float]]:
+        """The matches of ``block`` without those that only resemble a better one.
+
+        Notices of related licences differ in a word or two: of two that share
+        most words, the one held less well goes, and so does one whose words
+        all belong to the other.
+        """
+        texts, kept = {label: set(words) for label, words in self.templates}, []
+        for label, share in sorted(self.matches(block), key=lambda m: (-m[1], -len(texts[m[0]]), m[0])):
+            own = texts[label]
+            if not any(own < texts[k] or share < s and len(own & texts[k]) >= self.containment * len(own) for k, s in kept):
+                kept.append((label, share))
+        return kept
+
 
 def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int, str]]:
     """(first word, label) of every place where a phrase's words stand together."""
@@ -108,24 +153,25 @@ def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
-                  containment: float = CONTAINMENT) -> DataFrame:
+                  containment: float = CONTAINMENT, short: dict[str, str] = SHORT_NOTICES) -> DataFrame:
     """Licences named or quoted in each row of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``n_words``, ``places`` (first word and label of each
-    phrase, in order), ``notices`` (label and containment of each template
-    found; the best block counts).  A null text counts as empty.
+    phrase, in order), ``notices`` (label and containment of each template or
+    short notice found; the best block counts).  A null text counts as empty.
     """
-    frequency = document_frequency(docs, {w for t in templates.values() for w in words_of(t)})
+    frequency = document_frequency(docs, {w for t in (*templates.values(), *short.values()) for w in words_of(t)})
 
     def rows(found):
-        known = TemplateIndex(templates, frequency, containment)
+        indexes = TemplateIndex(templates, frequency, containment), TemplateIndex(short, frequency, 1.0)
         for doc_id, text in found:
             words = words_of(text)
             best: dict[str, float] = {}
-            if not known.prefix.keys().isdisjoint(words):
-                for block in known.blocks(words):
-                    for label, share in known.matches(block):
-                        best[label] = max(share, best.get(label, 0.0))
+            for known in indexes:
+                if not known.prefix.keys().isdisjoint(words):
+                    for block in known.blocks(words):
+                        for label, share in known.closest(block):
+                            best[label] = max(share, best.get(label, 0.0))
             yield (doc_id, len(words), [{"word": w, "label": x} for w, x in phrase_places(words, phrases)],
                    [{"label": x, "containment": s} for x, s in sorted(best.items())])
 
