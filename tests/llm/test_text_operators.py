@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tickflow.llm import license_scan, personal_data, quality_rules, toxicity, url_rules
-from tickflow.llm.decontamination import drop_leaks, find_leaks
+from tickflow.llm.decontamination import Finder, drop_leaks, find_leaks
 
 # Texts made up for the tests: nulls, empty ones, repeats and one very long word.
 ODD = [(1, None), (2, ""), (3, " \n\t"), (4, "a b c a b c a b"), (4, "a b c a b c a b"), (None, "x" * 200_000),
@@ -27,6 +27,17 @@ def test_leaks_whole_and_reordered(spark):
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_items_are_found():
+    # Items made up for the test.
+    items = [(1, "Blue whale"), (2, "今天天气很好我们去公园散步"), (3, "日本"), (4, "?!"), (5, "ねこがすきです")]
+    find = Finder(items, 0.8)
+    held = lambda text: sorted(item_id for item_id, *_ in find(text))
+    assert held("A blue WHALE!") == held("blue whale") == [1] and held("blue, said the whale") == []
+    assert held("他说今天天气很好我们去公园跑步。") == [2]  # one character changed
+    assert held("私は日本のねこがすきです") == [3, 5] and held("?!") == held("") == held(None) == []
+    assert find("blue whale, blue whale") == [(1, 2, 2, 1)]
+
+
 def test_group_names_keep_no_weight():
     # Labelled sentences made up for the test: insults come with one group's name.
     examples = [({"muslims", "vermin"}, 1, 40), ({"vermin"}, 1, 5), ({"muslims", "pray"}, 0, 4), ({"tea"}, 0, 80)]

@@ -5,6 +5,8 @@ seeds, the longest common run of words that no tile covers yet becomes a tile,
 again and again, until no run of five is left.  The share of the item under
 tiles is its coverage; since tiles may lie in any order, a passage whose
 sentences were moved around is covered as well as one that was copied whole.
+Items shorter than a seed have to occur whole.  In scripts written without
+spaces, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -18,7 +20,10 @@ from pyspark.sql import DataFrame
 
 from tickflow.llm.rows import map_rows
 
-WORD = re.compile(r"[^\W_]+")
+#: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+            "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+WORD = re.compile(rf"[^\W_{UNSPACED}]+|(?!\W)[{UNSPACED}]")
 SEED = 5
 COVERAGE = 0.8
 #: Benchmark words sent to the workers at a time; a larger benchmark takes more than one pass.
@@ -31,10 +36,10 @@ def word_codes(text: str | None) -> np.ndarray:
     return np.fromiter(map(hash, WORD.findall((text or "").lower())), np.int64).view(np.uint64)
 
 
-def rolling(codes: np.ndarray) -> np.ndarray:
-    """The Karp-Rabin hash of every run of ``SEED`` words."""
-    found = np.zeros(max(0, len(codes) - SEED + 1), np.uint64)
-    for k in range(SEED if len(found) else 0):
+def rolling(codes: np.ndarray, size: int = SEED) -> np.ndarray:
+    """The Karp-Rabin hash of every run of ``size`` words."""
+    found = np.zeros(max(0, len(codes) - size + 1), np.uint64)
+    for k in range(size if len(found) else 0):
         found = found * BASE + codes[k:k + len(found)]
     return found
 
@@ -91,19 +96,27 @@ class Finder:
             for j, h in enumerate(rolling(item).tolist()):
                 self.places[h].append((k, j))
         self.seeds = np.array(sorted(self.places), np.uint64)
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))  # by length and hash
+        for k, item in enumerate(self.codes):
+            if 0 < len(item) < SEED:
+                self.short[len(item)][int(rolling(item, len(item))[0])].append(k)
+
+    def _short_items(self, doc: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """The items shorter than a seed that ``doc`` holds."""
+        return [(self.ids[k], size, size, 1) for size, items in self.short.items()
+                for h in items.keys() & set(rolling(doc, size).tolist()) for k in items[h]]
 
     def __call__(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(item_id, words of the item, words under tiles, tiles) of each item that ``text`` covers."""
         doc = word_codes(text)
-        runs = rolling(doc)
+        runs, found = rolling(doc), self._short_items(doc)
         if not len(self.seeds) or not len(runs):
-            return []
+            return found
         near = np.minimum(np.searchsorted(self.seeds, runs), len(self.seeds) - 1)
         starts = defaultdict(list)
         for i in np.flatnonzero(self.seeds[near] == runs).tolist():
             for k, j in self.places[int(runs[i])]:
                 starts[k].append((i, j))
-        found = []
         for k, shared in starts.items():
             words = len(self.codes[k])
             if len({j + n for j in {j for _, j in shared} for n in range(SEED)}) >= self.coverage * words:
@@ -119,7 +132,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     and ``tiles``.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``.  Null texts count as empty, and items under five words are never
+    ``text``.  Null texts count as empty, and items without a word are never
     found.  A repeated row gives its pairs again.
     """
     found = None
