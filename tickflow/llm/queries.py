@@ -9,7 +9,9 @@ from tickflow.llm.encoding import default_tokenizer
 from tickflow.llm.license_scan import scan_licenses
 from tickflow.llm.near_duplicates import near_duplicates
 from tickflow.llm.packing import pack_documents
+from tickflow.llm.periodic_runs import periodic_runs
 from tickflow.llm.personal_data import KINDS, find_personal_data, learn_personal_data
+from tickflow.llm.pieces import default_model, encode_pieces
 from tickflow.llm.quality_rules import keep_column, learn_quality_rules, text_statistics
 from tickflow.llm.resharding import reshard, with_slots
 from tickflow.llm.token_store import read_token_store, write_token_store
@@ -130,3 +132,27 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     return with_slots(rows).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's SentencePiece ids and the text they decode to, as digests."""
+    encoded = encode_pieces(read_table(spark, root, "documents"), default_model())
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its most often repeated one, and digests of all runs and of the collapsed text."""
+    def order(a: Column, b: Column) -> Column:
+        more = a["length"] * b["period"] - b["length"] * a["period"]
+        return F.when(more != 0, -F.signum(more)).when(a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(
+            F.signum(a["period"] - b["period"])).cast("int")
+
+    top = F.get(F.array_sort("runs", order), F.lit(0))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]),
+                                                                F.lit("\n"))), "")
+    return periodic_runs(docs).withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
