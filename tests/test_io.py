@@ -19,10 +19,8 @@ def test_lake_folders_and_pruning(spark, sf01):
     lake.write_lake(spark.read.parquet(f"{sf01}/tick_lake.parquet"), root, "csv")
     df = lake.read_lake(spark, root, "csv", Q.SCAN_TICKERS, Q.DAY)
     assert_same(df, duck(sf01), S.LAKE_SCAN_TICKER_DAY)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "trade_date" in plan
-    files = spark.read.text(root).select(F.input_file_name().alias("f")).distinct().collect()
-    assert all("symbol_key=" in r.f and "trade_date=" in r.f for r in files)
+    files = df.inputFiles()
+    assert files and all(f"trade_date={Q.DAY}" in f and any(f"symbol_key={t}/" in f for t in Q.SCAN_TICKERS) for f in files)
     assert lake.read_lake(spark, root, "csv", ["NOSUCH"], Q.DAY).count() == 0
 
 

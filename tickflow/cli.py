@@ -112,8 +112,7 @@ def main(argv: list[str] | None = None) -> None:
         records = read_topic_stream(spark, "ticks.trade", args.topic_path, args.bootstrap_servers, args.starting,
                                     args.max_per_batch, args.max_per_batch)
         trigger = {"availableNow": True} if args.once else None
-        for q in start_capture(records, args.lake, args.quarantine, args.checkpoint, args.lake_format, trigger):
-            q.awaitTermination()
+        start_capture(records, args.lake, args.quarantine, args.checkpoint, args.lake_format, trigger).awaitTermination()
 
     elif args.command == "live-wages":
         from tickflow.sources.topic import read_topic_stream

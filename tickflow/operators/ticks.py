@@ -144,11 +144,12 @@ def decode_ticks(records: DataFrame) -> DataFrame:
 
 def rejected_ticks(records: DataFrame) -> DataFrame:
     """The topic records that ``decode_ticks`` does not accept, with the reason."""
-    return (
-        parse_ticks(records)
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "reason", F.col("_text").alias("value"))
-    )
+    return rejected(parse_ticks(records))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The bad messages of ``parse_ticks``, with the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", F.col("_text").alias("value"))
 
 
 # ---------------------------------------------------------------- trade frames

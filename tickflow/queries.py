@@ -289,13 +289,7 @@ def tick_capture(spark: SparkSession, root: str) -> DataFrame:
     """The tick topic captured by a stream into a Parquet lake, read back."""
     base = work_dir(spark, "capture")
     records = read_topic_stream(spark, pub.TICK_TOPIC, table_path(root, "tick_topic"))
-    queries = capture.start_capture(records, f"{base}/lake", f"{base}/quarantine", f"{base}/checkpoint")
-    try:
-        for q in queries:
-            q.processAllAvailable()
-    finally:
-        for q in queries:
-            q.stop()
+    _replay(capture.start_capture(records, f"{base}/lake", f"{base}/quarantine", f"{base}/checkpoint"))
     return lake.read_lake(spark, f"{base}/lake").select(*STORED_TICK_COLUMNS)
 
 

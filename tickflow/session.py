@@ -57,6 +57,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tickflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Inside a micro-batch function, the id of its stream, which its checkpoint keeps over restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def start_stream(writer, spark: SparkSession, state_partitions: int | None = None, path: str | None = None):
     """Start a streaming ``writer``; with ``state_partitions``, its stateful
     operators get that many partitions.

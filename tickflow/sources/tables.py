@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: For file streams, which otherwise skip files a week older than the newest they have seen, such as restored ones.
+ANY_AGE = "365000d"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under the folder ``root``."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators.bars import bar_parts, finished_bars, merge_bars
 from tickflow.operators.ticks import decode_ticks
+from tickflow.sources.lake import arrived_ticks
 from tickflow.streaming.partials import read_partials, start_partials
 
 ORDER = ("timestamp", "offset", "partition")
@@ -22,10 +23,11 @@ def start_bar_stream(records: DataFrame, checkpoint: str, trigger: dict | None =
     return start_partials(records, parts, checkpoint, trigger)
 
 
-def start_lake_bar_stream(ticks: DataFrame, checkpoint: str, trigger: dict | None = None):
-    """Keep the bars of a stream of stored ticks, such as the files arriving in a lake; returns the running query."""
-    parts = {"bars": lambda batch: bar_parts(batch, 1, "timestamp", ORDER[:2])}
-    return start_partials(ticks, parts, checkpoint, trigger)
+def start_lake_bar_stream(log: DataFrame, lake_root: str, checkpoint: str, fmt: str = "parquet",
+                          trigger: dict | None = None):
+    """Keep the bars of all that arrives in a lake, whose ``log`` is read as a stream; returns the running query."""
+    parts = {"bars": lambda batch: bar_parts(arrived_ticks(batch, lake_root, fmt), 1, "timestamp", ORDER[:2])}
+    return start_partials(log, parts, checkpoint, trigger)
 
 
 def read_bars(spark: SparkSession, checkpoint: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Tick capture: the tick topic, decoded and checked, appended to the lake.
+"""Tick capture: the tick topic, decoded and checked, added to the lake.
 
-Good ticks go to the symbol/day lake and rejected messages, with their
-reason, to a quarantine folder.  Both are file sinks with their own
-checkpoints, so every message is committed exactly once to one of them and a
-stopped capture resumes where it left off.  No watermark is applied: a late
-tick is simply filed under its own trade day.
+Each micro-batch is parsed once.  Its good ticks become one entry of the lake's
+log, its rejected messages a folder of the quarantine, both named after the
+stream and the batch: a batch that is retried, or a restart from the checkpoint,
+neither loses nor repeats a message.  Any number of captures and batch jobs can
+fill the same lake.  No watermark is applied: a late tick is simply filed under
+its own trade day.
 """
 
 from __future__ import annotations
@@ -12,22 +13,29 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
-from tickflow.operators.ticks import parse_ticks, rejected_ticks, stored_ticks
-from tickflow.sources.lake import lake_stream_sink
+from tickflow.operators.ticks import parse_ticks, rejected, stored_ticks
+from tickflow.session import stream_id
+from tickflow.sources import lake
 from tickflow.sources.topic import end_offsets, read_topic, read_topic_stream
 
 
-def start_capture(records: DataFrame, lake_root: str, quarantine_path: str, checkpoint_root: str,
+def start_capture(records: DataFrame, lake_root: str, quarantine_path: str, checkpoint: str,
                   fmt: str = "parquet", trigger: dict | None = None):
-    """Start the lake and quarantine sinks; returns both running queries."""
-    lake = lake_stream_sink(stored_ticks(parse_ticks(records)), lake_root, f"{checkpoint_root}/lake", fmt, trigger)
-    writer = (
-        rejected_ticks(records).writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return lake, writer.start(quarantine_path)
+    """Start adding a stream of topic records to the lake; returns the running query."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, name = batch.sparkSession, stream_id(batch.sparkSession)
+        entry = f"{name}-{batch_id:012d}"
+        if lake.is_committed(spark, lake_root, entry):
+            return
+        parsed = parse_ticks(batch).persist()
+        try:
+            rejected(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/capture={name}/batch={batch_id}")
+            lake.commit(stored_ticks(parsed), lake_root, entry, fmt)
+        finally:
+            parsed.unpersist()
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def after_offsets(records: DataFrame, start: DataFrame) -> DataFrame:
@@ -42,19 +50,19 @@ def after_offsets(records: DataFrame, start: DataFrame) -> DataFrame:
     return joined.where(F.col("_start").isNull() | (F.col("offset") > F.col("_start"))).drop("_start")
 
 
-def start_capture_from_latest(spark, topic_path: str, lake_root: str, quarantine_path: str, checkpoint_root: str,
+def start_capture_from_latest(spark, topic_path: str, lake_root: str, quarantine_path: str, checkpoint: str,
                               fmt: str = "parquet", topic: str = "ticks.trade"):
     """Capture only what a file-backed topic receives after the first start.
 
     On the first start the topic's end offsets are saved next to the
-    checkpoints; restarts reuse them, so the start position never moves, as
-    a Kafka consumer's committed start does.  Returns both running queries.
+    checkpoint; restarts reuse them, so the start position never moves, as
+    a Kafka consumer's committed start does.  Returns the running query.
     """
-    start_path = f"{checkpoint_root}/start_offsets"
+    start_path = f"{checkpoint}/start_offsets"
     try:
         start = spark.read.parquet(start_path)
     except AnalysisException:
         end_offsets(read_topic(spark, topic, topic_path)).write.parquet(start_path)
         start = spark.read.parquet(start_path)
     records = after_offsets(read_topic_stream(spark, topic, topic_path), start)
-    return start_capture(records, lake_root, quarantine_path, checkpoint_root, fmt)
+    return start_capture(records, lake_root, quarantine_path, f"{checkpoint}/stream", fmt)
