@@ -18,6 +18,9 @@ TICKS = {
     "{" + GOOD + "}{" + GOOD + "}": "malformed",
     "{" + GOOD + "},{" + GOOD + "}": "malformed",
     "{" + GOOD + '},"x":1': "malformed",
+    "{" + GOOD + '}],"x":[1': "malformed",
+    "{" + GOOD + '}],"list":[{' + GOOD + "}": "malformed",
+    "{" + GOOD + ',"more":[{"a":1}],"b":2}': None,
     "[{" + GOOD + "}]": "malformed",
     "{" + GOOD.replace("1.5", '"NaN"') + "}": "malformed",
     "{" + GOOD.replace(":2,", ":NaN,") + "}": "malformed",
@@ -56,7 +59,7 @@ def test_visa_messages(spark):
         wage(5): None, wage("1e21"): None, wage('"NaN"'): "malformed", wage("NaN"): "malformed",
         wage('"145,300"'): "malformed", wage(5) + " x": "malformed", wage(5) + wage(6): "malformed",
         '{"jobTitle":7}': "malformed", '{"jobTitle":"T","more":{"jobTitle":7}}': None, '{"beginDate":""}': "malformed",
-        " ": "empty", "\n": "empty",
+        " ": "empty", "\n": "empty", wage(5) + '],"x":[1': "malformed", "{'jobTitle':'T \\U0001f600 \\xa0'}": None,
     }
     parsed = visas.parse_applications(_records(spark, payloads))
     assert {r["_text"]: r["reason"] for r in parsed.select("_text", "reason").collect()} == payloads

@@ -75,6 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     t.add_argument("--watchlist", required=True, help="Parquet table of subscribed symbols")
     t.add_argument("--topic-path")
     t.add_argument("--bootstrap-servers")
+    t.add_argument("--checkpoint", help="publish frames as they land, from where this checkpoint has got to")
+    t.add_argument("--quarantine", help="folder for unreadable frames; needed with --checkpoint")
+    t.add_argument("--once", action="store_true", help="with --checkpoint: publish what has landed, then stop")
 
     v = sub.add_parser("publish-visas", help="flatten landed visa responses and publish one message per record")
     v.add_argument("--responses", required=True, help="Parquet table of landed responses")
@@ -90,7 +93,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "publish-ticks" and args.checkpoint and not args.quarantine:
+        parser.error("--checkpoint needs --quarantine")
     spark = build_session(app_name=f"tickflow-{args.command}")
 
     if args.command in ("daily-load", "backfill"):
@@ -125,10 +131,17 @@ def main(argv: list[str] | None = None) -> None:
         wages.start_wage_stream(records, args.checkpoint, sink, args.partitions, trigger).awaitTermination()
 
     elif args.command == "publish-ticks":
-        from tickflow.plans.publish import tick_publish
-
-        tick_publish(spark.read.parquet(args.frames), spark.read.parquet(args.watchlist), args.topic_path,
-                     bootstrap_servers=args.bootstrap_servers)
+        from tickflow.plans.publish import start_tick_publisher, tick_publish
+        from tickflow.sources.tables import read_frame_stream
+
+        watchlist = spark.read.parquet(args.watchlist)
+        if args.checkpoint:
+            start_tick_publisher(read_frame_stream(spark, args.frames), watchlist, args.topic_path, args.checkpoint,
+                                 args.quarantine, bootstrap_servers=args.bootstrap_servers,
+                                 trigger={"availableNow": True} if args.once else None).awaitTermination()
+        else:
+            tick_publish(spark.read.parquet(args.frames), watchlist, args.topic_path,
+                         bootstrap_servers=args.bootstrap_servers, quarantine_path=args.quarantine)
 
     elif args.command == "publish-visas":
         from tickflow.plans.publish import visa_publish

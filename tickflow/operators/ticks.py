@@ -36,12 +36,15 @@ def one_object(text: Column, schema: T.StructType, options: dict) -> Column:
     column, which is set if the text is anything else or a value has the wrong
     type.  The JSON reader stops at the end of the first value, so the text is
     read as the only element of a list with a field after it: whatever follows
-    the object then breaks the list, adds to it or hides that field.
+    the object then breaks the list, adds to it or hides that field.  Text that may
+    end the list itself, to go on with fields of its own, is told by its keys.
     """
     wrapped = T.StructType([
         T.StructField("list", T.ArrayType(schema)), T.StructField("end", T.IntegerType()),
         T.StructField(CORRUPT, T.StringType())])
-    found = F.from_json(F.concat(F.lit('{"list":['), text, F.lit('],"end":1}')), wrapped, options)
+    whole = F.concat(F.lit('{"list":['), text, F.lit('],"end":1}'))
+    found = F.from_json(F.when(~text.rlike(r"\}\s*\]\s*,") | F.json_object_keys(whole).eqNullSafe(
+        F.array(F.lit("list"), F.lit("end"))), whole).otherwise("{}"), wrapped, options)
     return F.transform(F.array(found), lambda p: F.struct(
         F.when((F.size(p["list"]) == 1) & (p["end"] == 1), F.get(p["list"], F.lit(0))).alias("one"),
         F.when(p[CORRUPT].isNotNull() | p["end"].isNull() | (F.size(p["list"]) != 1) | F.get(p["list"], F.lit(0)).isNull(),
@@ -70,6 +73,17 @@ def value_text(col: str = "value") -> Column:
 
 # A \xhh escape that is not itself escaped (preceded by an even run of backslashes).
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
+_LONG_ESCAPE = r"\\U([0-9a-fA-F]{8})"
+
+
+def _long_escapes_read(text: Column) -> Column:
+    r"""``\U`` escapes as their characters, where no backslash stands before them."""
+    def read(part: Column) -> Column:
+        codes = F.array_distinct(F.regexp_extract_all(part, F.lit(_LONG_ESCAPE), 1))
+        return F.aggregate(codes, part, lambda t, code: F.replace(
+            t, F.concat(F.lit("\\U"), code), F.decode(F.unhex(code), "UTF-32")))
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), read), "\\\\")
 
 
 def json_ready(text: Column) -> Column:
@@ -77,8 +91,10 @@ def json_ready(text: Column) -> Column:
 
     Producers that send Python literal text write characters such as U+00A0
     as ``\xa0``; JSON has no such escape, so without this the whole message
-    would fail to parse.  Only texts holding ``\x`` pay for the rewrite.
+    would fail to parse; the same goes for ``\Uhhhhhhhh``.  Only texts holding
+    these pay for the rewrite.
     """
+    text = F.when(F.instr(text, "\\U") > 0, _long_escapes_read(text)).otherwise(text)
     return F.when(F.instr(text, "\\x") > 0, F.regexp_replace(text, _HEX_ESCAPE, "$1\\\\u00$2")).otherwise(text)
 
 
@@ -200,8 +216,12 @@ def normalize_trades(frames: DataFrame) -> DataFrame:
     text, a string as is, or '' when absent; ``message_type`` is the frame's
     type.  Frames without a list ``data`` give no rows.
     """
-    parsed = parse_frames(frames).where(F.col("ok"))
-    return parsed.select("frame_seq", "type", F.posexplode("trades").alias("position", "e")).select(
+    return trades(parse_frames(frames))
+
+
+def trades(parsed: DataFrame) -> DataFrame:
+    """The ticks of ``parse_frames``."""
+    return parsed.where(F.col("ok")).select("frame_seq", "type", F.posexplode("trades").alias("position", "e")).select(
         "frame_seq",
         "position",
         F.col("e.s").alias("symbol"),
@@ -215,8 +235,9 @@ def normalize_trades(frames: DataFrame) -> DataFrame:
 
 def rejected_frames(frames: DataFrame) -> DataFrame:
     """Frames whose text is not one JSON object, kept for inspection."""
-    return (
-        parse_frames(frames)
-        .where(~F.col("ok"))
-        .select("frame_seq", F.lit(MALFORMED).alias("reason"), "frame")
-    )
+    return unreadable(parse_frames(frames))
+
+
+def unreadable(parsed: DataFrame) -> DataFrame:
+    """The bad frames of ``parse_frames``."""
+    return parsed.where(~F.col("ok")).select("frame_seq", F.lit(MALFORMED).alias("reason"), "frame")

@@ -15,3 +15,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def table_path(root: str, name: str) -> str:
     return f"{str(root).rstrip('/')}/{name}.parquet"
+
+
+def read_frame_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed trade frames as they arrive."""
+    reader = spark.readStream.schema("frame_seq long, received_at timestamp, frame string").option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
