@@ -22,15 +22,16 @@ from tickflow.operators import ticks as tick_ops
 from tickflow.operators import visas as visa_ops
 from tickflow.operators import words as word_ops
 from tickflow.plans import publish as pub
-from tickflow.plans.serving import load_bars, read_store
+from tickflow.plans.serving import load_bars, read_store, reconcile_store
 from tickflow.operators.quality import late_arrivals
 from tickflow.schemas import STORED_TICK_COLUMNS, VISA_APPLICATION_COLUMNS
 from tickflow.session import work_dir
 from tickflow.sources import lake, tsv
-from tickflow.sources.tables import read_table, table_path
+from tickflow.sources.tables import read_stream, read_table, table_path
 from tickflow.sources.topic import publish, read_topic, read_topic_stream
 from tickflow.streaming import bars as bar_stream
 from tickflow.streaming import capture
+from tickflow.streaming import cases as case_stream
 from tickflow.streaming import wages as wage_stream
 from tickflow.streaming.changelog import latest, start_changelog
 
@@ -159,6 +160,15 @@ def visa_rejected(spark: SparkSession, root: str) -> DataFrame:
     return visa_ops.rejected_applications(read_table(spark, root, "visa_topic"))
 
 
+def visa_cases_latest(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per visa case, kept by a stream over the API responses."""
+    base = work_dir(spark, "cases")
+    responses = read_table(spark, root, "visa_responses")
+    stream = read_stream(spark, table_path(root, "visa_responses"), responses.schema)
+    _replay(case_stream.start_case_stream(stream, base))
+    return case_stream.read_cases(spark, base)
+
+
 def wage_avg_60s(spark: SparkSession, root: str) -> DataFrame:
     """Average lower wage bound per job title and 60-second arrival window."""
     return visa_ops.wage_window_average(visa_decode(spark, root), "60 seconds")
@@ -188,6 +198,12 @@ def load_initial(spark: SparkSession, root: str) -> DataFrame:
     return read_store(spark, store)
 
 
+def serving_reconcile(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The serving table corrected by the lake's bars, with what was done about each row."""
+    return reconcile_store(spark, offered_bars(spark, root), table_path(root, "bar_store"),
+                           f"{work_dir(spark, 'reconciled')}/store", as_of)
+
+
 # -------------------------------------------------------------------- text
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:

@@ -12,21 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow.operators.bars import bar_parts, finished_bars, merge_bars
 from tickflow.operators.ticks import decode_ticks
 from tickflow.sources.lake import arrived_ticks
-from tickflow.streaming.partials import read_partials, start_partials
+from tickflow.streaming.partials import Summary, read_partials, start_partials
 
 ORDER = ("timestamp", "offset", "partition")
 
 
 def start_bar_stream(records: DataFrame, checkpoint: str, trigger: dict | None = None):
     """Keep the bars of a stream of tick topic records under ``checkpoint``; returns the running query."""
-    parts = {"bars": lambda batch: bar_parts(decode_ticks(batch), 1, "timestamp", ORDER)}
+    parts = {"bars": Summary(lambda batch: bar_parts(decode_ticks(batch), 1, "timestamp", ORDER), merge_bars)}
     return start_partials(records, parts, checkpoint, trigger)
 
 
 def start_lake_bar_stream(log: DataFrame, lake_root: str, checkpoint: str, fmt: str = "parquet",
                           trigger: dict | None = None):
     """Keep the bars of all that arrives in a lake, whose ``log`` is read as a stream; returns the running query."""
-    parts = {"bars": lambda batch: bar_parts(arrived_ticks(batch, lake_root, fmt), 1, "timestamp", ORDER[:2])}
+    parts = {"bars": Summary(
+        lambda log: bar_parts(arrived_ticks(log, lake_root, fmt), 1, "timestamp", ORDER[:2]), merge_bars)}
     return start_partials(log, parts, checkpoint, trigger)
 
 
