@@ -67,3 +67,42 @@ def test_a_long_stream_is_read_from_few_summaries(spark, sf01, monkeypatch):
     listed = spark.read.schema(partials.LIST).parquet(f"{base}/ck/tables/cases/list/0").collect()
     assert sorted((r.batch, r.level) for r in listed) == [(3, 2), (5, 1), (6, 0)]
     same(cases.read_cases(spark, f"{base}/ck"), Q.visa_cases_latest(spark, sf01))
+
+
+def test_every_file_of_the_serving_table_declares_not_null(spark, sf01, tmp_path):
+    import pyarrow.parquet as pq
+
+    from tickflow.plans.serving import load_bars
+
+    bars = ohlcv_1m(spark.read.parquet(f"{sf01}/tick_lake.parquet"), sort=False)
+    for until in ("2026-03-03 00:00:00", Q.AS_OF):
+        load_bars(spark, bars, str(tmp_path / "store"), "catch_up", until)
+    files = list((tmp_path / "store").glob("*.parquet"))
+    assert len(files) > 2 and not any(field.nullable for f in files for field in pq.read_schema(f))
+
+
+def test_feed_to_serving_goes_on_where_it_stopped(spark, sf01, monkeypatch):
+    from tickflow.functions.time import epoch_ms_to_second
+    from tickflow.operators.bars import ohlcv
+    from tickflow.plans import feed
+    from tickflow.plans.publish import subscribed_trades
+
+    base = work_dir(spark, "test-feed")
+    frames, watch = spark.read.parquet(f"{sf01}/trade_frames.parquet"), spark.read.parquet(f"{sf01}/watchlist.parquet")
+    middle = frames.agg(F.percentile("frame_seq", F.lit(0.5))).first()[0]
+    run = lambda: feed.feed_to_serving(spark, f"{base}/frames", watch, f"{base}/run", f"{base}/store", Q.AS_OF)
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    frames.where(F.col("frame_seq") <= middle).coalesce(1).write.parquet(f"{base}/frames")
+    for stage in ("start_capture", "load_bars"):
+        with monkeypatch.context() as m, pytest.raises(RuntimeError):
+            m.setattr(feed, stage, stopped)
+            run()
+    frames.where(F.col("frame_seq") > middle).coalesce(1).write.mode("append").parquet(f"{base}/frames")
+    run()
+    assert run().isEmpty()
+    trades = subscribed_trades(frames, watch).withColumn("timestamp", epoch_ms_to_second("timestamp"))
+    want = closed(ohlcv(trades, 1, "timestamp", ("timestamp", "frame_seq", "position"), sort=False), Q.AS_OF)
+    same(read_store(spark, f"{base}/store"), want)
