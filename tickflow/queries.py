@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickflow.functions.time import epoch_ms_to_timestamp
+from tickflow.operators import analysis
 from tickflow.operators import bars as bar_ops
 from tickflow.operators import serving as serving_ops
 from tickflow.operators import ticks as tick_ops
@@ -39,6 +40,7 @@ DAY = "20260303"
 DAY_TICKERS = ("NOVEXZRKOUSDT", "KAPRAZRKO-USD", "ORBEXVNTRUSDT", "TALIXPLXE-EUR")
 SCAN_TICKERS = ("NOVEXZRKOUSDT", "KAPRAZRKO-USD", "TALIXPLXE-EUR")
 AS_OF = "2026-03-03 01:30:00"
+CHART_FROM, CHART_TO = "2026-03-02 00:00:00", "2026-03-03 03:00:00"
 COUNT_SINCE = "2026-03-02 23:00:00"
 VISA_COMPANIES = ("QRTX", "NXAL")
 VISA_FROM, VISA_TO = "2024-01-01", "2024-06-30"
@@ -100,6 +102,16 @@ def topic_bars_1m(spark: SparkSession, root: str) -> DataFrame:
     return bar_ops.ohlcv(ticks, 1, "timestamp", ("timestamp", "offset", "partition"))
 
 
+def chart_bars(spark: SparkSession, root: str, start: str = CHART_FROM, end: str = CHART_TO) -> DataFrame:
+    """Price charts: stored bars continued by those of the tick topic, on an unbroken minute grid."""
+    return analysis.chart_bars(read_table(spark, root, "bar_store"), topic_bars_1m(spark, root), start, end)
+
+
+def symbol_comovement(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each subscribed symbol's price moves with every other's, minute by minute."""
+    return analysis.comovement(offered_bars(spark, root), read_table(spark, root, "watchlist").where("subscribed"))
+
+
 # ------------------------------------------------------------ tick decoding
 
 def trades_normalize(spark: SparkSession, root: str) -> DataFrame:
@@ -169,6 +181,12 @@ def visa_cases_latest(spark: SparkSession, root: str) -> DataFrame:
     return case_stream.read_cases(spark, base)
 
 
+def visa_wages_vs_market(spark: SparkSession, root: str) -> DataFrame:
+    """What each company offers for a job title beside what all companies offer; every case counts once."""
+    responses = read_table(spark, root, "visa_responses")
+    return analysis.wages_vs_market(visa_ops.current_cases(visa_ops.case_parts(responses)))
+
+
 def wage_avg_60s(spark: SparkSession, root: str) -> DataFrame:
     """Average lower wage bound per job title and 60-second arrival window."""
     return visa_ops.wage_window_average(visa_decode(spark, root), "60 seconds")
