@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -44,33 +45,36 @@ def rolling(codes: np.ndarray, size: int = SEED) -> np.ndarray:
     return found
 
 
-def tile(doc: np.ndarray, item: np.ndarray, starts: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    """Tiles (place in ``doc``, place in ``item``, length) of ``SEED`` words or
-    more, longest first; ``starts`` are the places of shared seeds."""
+def tile(doc: np.ndarray, item: np.ndarray, starts: list[tuple[int, int]], least: float = 0) -> list[tuple[int, int, int]]:
+    """Tiles (place in ``doc``, place in ``item``, length) of ``SEED`` words or more, longest first.
+
+    ``starts`` are the places where runs of shared words begin.  There are no
+    tiles if all runs together touch fewer than ``least`` words of the item.
+    """
+    runs, touched = [], np.zeros(len(item), bool)
+    for i, j in starts:
+        size = min(len(doc) - i, len(item) - j)
+        same = doc[i:i + size] == item[j:j + size]
+        n = size if same.all() else int(same.argmin())
+        if n >= SEED:
+            runs.append((-n, i, j))
+            touched[j:j + n] = True
+    if touched.sum() < least:
+        return []
+    heapify(runs)
     free_doc, free_item = np.ones(len(doc), bool), np.ones(len(item), bool)
     tiles = []
-    while starts:
-        longest: tuple[int, int, int] = (0, 0, 0)
-        ends: dict[int, tuple[int, int]] = {}  # by diagonal: place and end of the last run looked at
-        left = []
-        for i, j in starts:
-            at, end = ends.get(i - j, (0, 0))
-            n = end - i
-            if n <= 0:
-                size = min(len(doc) - i, len(item) - j)
-                same = (doc[i:i + size] == item[j:j + size]) & free_doc[i:i + size] & free_item[j:j + size]
-                n = size if same.all() else int(same.argmin())
-                ends[i - j] = i, i + n
-            if n >= SEED:
-                left.append((i, j))
-                if n > longest[2]:
-                    longest = i, j, n
-        if not left:
-            break
-        i, j, n = longest
-        tiles.append(longest)
-        free_doc[i:i + n] = free_item[j:j + n] = False
-        starts = [(a, b) for a, b in left if free_doc[a] and free_item[b]]
+    while runs:
+        n, i, j = heappop(runs)
+        free = free_doc[i:i - n] & free_item[j:j - n]
+        if free.all():
+            tiles.append((i, j, -n))
+            free_doc[i:i - n] = free_item[j:j - n] = False
+        elif free.any():  # what earlier tiles have left of the run
+            edges = np.flatnonzero(np.diff(free, prepend=False, append=False)).tolist()
+            for a, b in zip(edges[::2], edges[1::2]):
+                if b - a >= SEED:
+                    heappush(runs, (a - b, i + a, j + a))
     return tiles
 
 
@@ -113,16 +117,19 @@ class Finder:
         if not len(self.seeds) or not len(runs):
             return found
         near = np.minimum(np.searchsorted(self.seeds, runs), len(self.seeds) - 1)
-        starts = defaultdict(list)
+        hits = defaultdict(list)
         for i in np.flatnonzero(self.seeds[near] == runs).tolist():
-            for k, j in self.places[int(runs[i])]:
-                starts[k].append((i, j))
-        for k, shared in starts.items():
+            hits[int(runs[i])].append(i)
+        before, starts = [None, *doc.tolist()] if hits else [], defaultdict(list)
+        for h, places in hits.items():
+            for k, j in self.places[h]:  # seeds that go on with a run aren't kept, however often a word repeats
+                last = int(self.codes[k][j - 1]) if j else None
+                starts[k] += [(i, j) for i in places if last is None or before[i] != last]
+        for k, begun in starts.items():
             words = len(self.codes[k])
-            if len({j + n for j in {j for _, j in shared} for n in range(SEED)}) >= self.coverage * words:
-                tiles = tile(doc, self.codes[k], shared)
-                if (covered := sum(n for *_, n in tiles)) >= self.coverage * words:
-                    found.append((self.ids[k], words, covered, len(tiles)))
+            tiles = tile(doc, self.codes[k], begun, self.coverage * words)
+            if tiles and (covered := sum(n for *_, n in tiles)) >= self.coverage * words:
+                found.append((self.ids[k], words, covered, len(tiles)))
         return found
 
 

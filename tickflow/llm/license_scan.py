@@ -145,9 +145,10 @@ def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int
     line, found = b" " + b" ".join(words) + b" ", []
     for phrase, label in phrases.items():
         wanted = f" {phrase} ".encode()
-        at = line.find(wanted)
+        word, last, at = 0, 0, line.find(wanted)
         while at >= 0:
-            found.append((line.count(b" ", 0, at), label))
+            word, last = word + line.count(b" ", last, at), at
+            found.append((word, label))
             at = line.find(wanted, at + 1)
     return sorted(found)
 
