@@ -29,7 +29,8 @@ def test_streaming_publisher_matches_batch(spark, sf01):
     base = work_dir(spark, "test-publisher")
     frames = spark.readStream.schema(spark.read.parquet(f"{sf01}/trade_frames.parquet").schema).parquet(
         f"{sf01}/trade_frames.parque[t]")
-    q = start_tick_publisher(frames, spark.read.parquet(f"{sf01}/watchlist.parquet"), f"{base}/topic", f"{base}/ck")
+    q = start_tick_publisher(frames, spark.read.parquet(f"{sf01}/watchlist.parquet"), f"{base}/topic", f"{base}/ck",
+                             f"{base}/unreadable")
     try:
         q.processAllAvailable()
     finally:
@@ -50,7 +51,8 @@ def test_wage_stream_into_jdbc_sink(spark, sf01):
             q.stop()
         wages.close_windows(spark, f"{base}/{run}", wages.jdbc_sink(url, "WAGE_SINK", props))
     got = jdbc.read_table(spark, url, "WAGE_SINK", props)
-    got = got.toDF(*[c.lower() for c in got.columns])
+    assert got.where("revision != 1").isEmpty()  # the replay has corrected nothing
+    got = got.drop("revision")
     want = Q.wage_avg_60s(spark, sf01)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
