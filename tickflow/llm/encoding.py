@@ -5,6 +5,9 @@ white space, and never joins across such a split.  A text's ids are therefore
 the ids of its chunks one after the other.  Words repeat far more often than
 texts do: each worker keeps the ids of the chunks it has met and asks the
 tokenizer only for new ones.
+
+A control token written out in a text, such as ``<|endoftext|>``, gets its own id,
+as the tokenizer gives it.
 """
 
 from __future__ import annotations
@@ -42,7 +45,9 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        control = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.control = {t: np.array([i], "<u4").tobytes() for t, i in control.items()}
+        self.around_control = re.compile("(" + "|".join(map(re.escape, sorted(control, key=len, reverse=True))) + ")")
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that start with a space
         self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
@@ -64,7 +69,13 @@ class Encoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; none for an empty text or null."""
-        chunks = CHUNK.findall(text or "")
+        if text and any(token in text for token in self.control):
+            parts = self.around_control.split(text)
+            return b"".join(self.control[p] if k % 2 else self._plain(p) for k, p in enumerate(parts))
+        return self._plain(text or "")
+
+    def _plain(self, text: str) -> bytes:
+        chunks = CHUNK.findall(text)
         ids = list(map(self.known.get, chunks))
         if None in ids:
             new = [k for k, x in enumerate(ids) if x is None]
