@@ -36,6 +36,13 @@ def _step(tree: Tree, row) -> float:
     return tree
 
 
+def _steps(tree: Tree, x: np.ndarray) -> np.ndarray:
+    if not isinstance(tree, tuple):
+        return np.full(len(x), tree)
+    f, value, low, high = tree
+    return np.where(x[:, f] <= value, _steps(low, x), _steps(high, x))
+
+
 def fit_trees(x: np.ndarray, y: np.ndarray) -> list[Tree]:
     """Trees for the log-odds of ``y`` (0 or 1)."""
     trees: list[Tree] = []
@@ -43,7 +50,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray) -> list[Tree]:
     for _ in range(TREES if len(y) else 0):
         p = 1 / (1 + np.exp(-total))
         trees.append(_grow(x, y - p, p * (1 - p), DEPTH))
-        total += [_step(trees[-1], row) for row in x]
+        total += _steps(trees[-1], x)
     return trees
 
 
