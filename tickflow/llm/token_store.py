@@ -98,5 +98,6 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     found = map_rows(store.select("part", "first_id", "doc_ids", "doc_lengths", "blocks"), documents,
                      "part int, doc_id long, at long, n_tokens long, ids binary", batch=500)
-    return found.join(parts, "part").select(
+    # One row per partition of the write, so small whatever the corpus; the ids needn't move to meet it.
+    return found.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
