@@ -12,6 +12,7 @@ import math
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tickflow.functions import with_evaluated
 from tickflow.functions.keys import symbol_key
 from tickflow.functions.time import utc_day_key
 from tickflow.operators.ticks import decode_ticks, json_ready
@@ -80,24 +81,29 @@ def _repeated(ticks: DataFrame, n: Column, *more: str) -> DataFrame:
 
 def _parse_flat(lines: DataFrame) -> DataFrame:
     """Lines of flat files with the tick in ``tick``, null where a line doesn't fit the layout."""
-    def text(group: int) -> Column:
-        return F.regexp_extract("value", FLAT_LINE, group)
-
-    def field(group: int) -> Column:
-        return F.when(text(group) != "None", text(group))
-
-    def instant(group: int) -> Column:
-        return F.try_to_timestamp(F.concat(field(group), F.lit(" UTC")), F.lit("yyyy-MM-dd HH:mm:ss z"))
-
-    listed = F.to_json(F.from_json(json_ready(text(5)), "array<string>", {"mode": "FAILFAST", "allowSingleQuotes": "true"}))
-    condition = F.when(text(5).rlike(r"^\[('[^'\\]*'(, '[^'\\]*')*)?\]$"), listed).otherwise(text(5))
-    values = [field(1), field(2).try_cast("double"), instant(3), field(4).try_cast("double"), condition, field(6),
-              instant(7), field(8).try_cast("long")]
+    parts = with_evaluated(lines, "_parts", F.when(F.col("value").rlike(FLAT_LINE), F.split("value", ",", -1)))
+    listed = F.array_join(F.slice("_parts", 5, F.size("_parts") - 7), ",")
+    parts = parts.select("*", listed.alias("_condition"))
+
+    def field(place: int) -> Column:
+        """The value at a place, counted from either end."""
+        text = F.element_at("_parts", place)
+        return F.when(text != "None", text)
+
+    def instant(place: int) -> Column:
+        return F.try_to_timestamp(F.concat(field(place), F.lit(" UTC")), F.lit("yyyy-MM-dd HH:mm:ss z"))
+
+    text = F.col("_condition")
+    listed = F.to_json(F.from_json(json_ready(text), "array<string>", {"mode": "FAILFAST", "allowSingleQuotes": "true"}))
+    condition = F.when(text.rlike(r"^\[('[^'\\]*'(, '[^'\\]*')*)?\]$"), listed).otherwise(text)
+    values = [field(1), field(2).try_cast("double"), instant(3), field(4).try_cast("double"), condition, field(-3),
+              instant(-2), field(-1).try_cast("long")]
+    read = with_evaluated(parts, "_tick", F.struct(*(v.alias(c) for v, c in zip(values, STORED_TICK_COLUMNS))))
     unread = F.lit(False)
-    for group, value in enumerate(values, 1):
-        unread = unread | field(group).isNotNull() & value.isNull()
-    tick = F.struct(*(v.alias(c) for v, c in zip(values, STORED_TICK_COLUMNS)))
-    return lines.withColumn("tick", F.when(F.col("value").rlike(FLAT_LINE) & ~unread, tick))
+    for place, name in ((2, "last_px"), (3, "timestamp"), (4, "volume"), (-2, "sys_timestamp"), (-1, "offset")):
+        unread = unread | field(place).isNotNull() & F.col(f"_tick.{name}").isNull()
+    tick = F.when(F.col("_parts").isNotNull() & ~unread, F.col("_tick"))
+    return read.select(*lines.columns, tick.alias("tick"))
 
 
 def import_flat_ticks(spark: SparkSession, source: str, root: str, unread_path: str, fmt: str = "parquet") -> int:
@@ -127,7 +133,9 @@ def import_flat_ticks(spark: SparkSession, source: str, root: str, unread_path:
     paths = [r.path for r in new.select("path").collect()]
     if paths:
         lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"))
-        parsed = _parse_flat(lines.where(F.col("value") != FLAT_HEADER))
+        path = work_dir(spark, "flat-ticks")
+        _parse_flat(lines.where(F.col("value") != FLAT_HEADER)).write.parquet(path)
+        parsed = spark.read.parquet(path)
         parsed.where("tick is null").select("file", "value").write.mode("append").parquet(unread_path)
         ticks = parsed.where("tick is not null").select("tick.*").select(
             "*", symbol_key("symbol").alias("symbol_key"), utc_day_key("timestamp").alias("trade_date"))
