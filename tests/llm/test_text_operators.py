@@ -5,7 +5,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from tickflow.llm import license_scan, personal_data, quality_rules, toxicity, url_rules
+from tickflow.llm import boosting, license_scan, personal_data, quality_rules, toxicity, url_rules
 from tickflow.llm.decontamination import Finder, drop_leaks, find_leaks
 
 # Texts made up for the tests: nulls, empty ones, repeats and one very long word.
@@ -113,6 +113,22 @@ def test_trees_find_data_written_in_other_ways(spark, sf01):
         assert model.find(f"é so {text} or") == ([], []), text
 
 
+def test_every_text_teaches_the_trees(spark, monkeypatch):
+    docs = spark.range(20_500).select(F.concat(F.lit("see a@b"), F.col("id") % 7).alias("text"))
+    learnt = []
+    monkeypatch.setattr(personal_data, "fit_model", lambda examples, cuts: learnt.append(examples.total(lambda x, y, held, n: n.sum())))
+    personal_data.learn_personal_data(docs)
+    assert learnt == [20_500]
+
+
+def test_tasks_grow_the_same_trees_as_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES", 3)
+    rows = [(bytes([a, b, a * b % 5]), int(a + b > 5), a == 3, 1 + b) for a in range(6) for b in range(6)]
+    table = spark.createDataFrame(rows, "x binary, y int, held boolean, n long").repartition(3)
+    one, other = (boosting.fit_trees(boosting.Binned(table, few), 3) for few in (100, 10))
+    assert np.allclose(one, other) and one[0][0, 1] >= 0
+
+
 def test_statistics_and_rules(spark):
     docs = spark.createDataFrame(ODD, SCHEMA).withColumn("words", F.lit("clash"))
     rows = {r.doc_id: r for r in quality_rules.text_statistics(docs).collect()}

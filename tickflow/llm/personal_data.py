@@ -7,7 +7,7 @@ its plus sign, a card number with dots.  Generous patterns propose every span th
 might be one of these, the same digits often as several kinds and in several
 lengths, and boosted trees judge the proposals by format and context.
 
-The trees learn from the corpus itself.  Each span that the strict patterns confirm
+The trees learn from the whole corpus itself.  Each span that the strict patterns confirm
 is an example, and so is the same span written anew in its place, in the ways above;
 dates, book numbers and wrong check digits put there are examples against.  So the
 label doesn't follow from what the strict patterns see.  On documents held back,
@@ -19,18 +19,19 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from tickflow.llm.boosting import fit_trees, probability
-from tickflow.llm.rows import bounded_sample, map_rows
+from tickflow.llm.boosting import Binned, chances, cut_values, fit_trees, probability, with_values
+from tickflow.llm.rows import WorkTables, map_rows
 
 KINDS = ("email", "ip", "card", "phone")
-#: At most so many documents teach the trees.
-EXAMPLES = 20_000
 PRECISION = 0.98
+#: Thresholds are looked for among so many scores.
+SCORES = 1000
 #: A kind needs so many confirmed proposals among those held back to be added to.
 LEAST_CONFIRMED = 5
 
@@ -272,39 +273,54 @@ class Model:
         return certain, sorted(spans, key=lambda s: (s[1], s[0], s[2]))
 
 
-def fit_model(x: np.ndarray, y: np.ndarray, held: np.ndarray) -> Model:
-    """A model from features ``x`` and labels ``y``; thresholds come from the rows ``held`` back."""
-    if not 0 < y[~held].sum() < (~held).sum():
+def fit_model(examples: Binned, cuts: list[np.ndarray]) -> Model:
+    """A model from ``examples``; thresholds, in steps of a thousandth, come from those held back."""
+    right, n = examples.total(lambda x, y, held, n: np.array([(n * y)[~held].sum(), n[~held].sum()]))
+    if not 0 < right < n:
         return Model()
-    trees = fit_trees(x[~held], y[~held])
-    p = np.array([probability(trees, row) for row in x[held]])
+    trees = fit_trees(examples, len(cuts))
+
+    def scores(x, y, held, n):
+        place = x[:, 0].astype(int) * (SCORES + 1) + (chances(trees, x) * SCORES).astype(int)
+        return np.concatenate([np.bincount(place[held], w[held], len(KINDS) * (SCORES + 1)) for w in (n * y, n)])
+
     thresholds = []
-    for kind in range(len(KINDS)):
-        own = x[held][:, 0] == kind
-        scores, right = p[own], y[held][own]
-        good = [t for t in np.unique(scores) if right[scores >= t].mean() >= PRECISION]
-        thresholds.append(float(max(0.5, min(good))) if good and right.sum() >= LEAST_CONFIRMED else 2.0)
-    return Model(trees, tuple(thresholds))
+    for right, n in examples.total(scores).reshape(2, len(KINDS), SCORES + 1)[..., ::-1].cumsum(-1)[..., ::-1].swapaxes(0, 1):
+        good = np.flatnonzero((n > 0) & (right >= PRECISION * n))
+        thresholds.append(max(0.5, float(good[0]) / SCORES) if len(good) and right[0] >= LEAST_CONFIRMED else 2.0)
+    return Model([with_values(t, cuts) for t in trees], tuple(thresholds))
 
 
-def learn_personal_data(docs: DataFrame, key: str = "doc_id") -> Model:
-    """A model for ``docs`` (``key``, ``text``), from at most ``EXAMPLES`` proposals in as many of them.
+def learn_personal_data(docs: DataFrame) -> Model:
+    """A model for ``docs`` (``text``), from the proposals in all of them.
 
     A third of the texts is held back to set the thresholds; copies of a text go to the same side.
     """
-
     def rows(found):
         for (text,) in found:
             held = zlib.crc32((text or "").encode()) % 3 == 2
             for features, right in examples(text or ""):
                 yield features, right, held
 
-    sample = bounded_sample(docs.select(key, "text"), key, EXAMPLES)
-    found = map_rows(sample.select("text"), rows, "features array<double>, confirmed int, held boolean")
-    few = found.orderBy(F.xxhash64("features"), "confirmed", "held").limit(EXAMPLES).collect()
-    if not few:
+    tables = WorkTables(docs.sparkSession, "personal-data")
+    found = map_rows(docs.select("text"), rows, "features array<double>, y int, held boolean")
+    saved = tables.save(found.groupBy("features", "y", "held").agg(F.count("*").alias("n")))
+    cuts = cut_values(saved)
+    if not cuts:
+        tables.drop(saved)
         return Model()
-    return fit_model(*(np.array([r[k] for r in few], t) for k, t in enumerate((float, float, bool))))
+    cuts[0] = np.arange(len(KINDS) - 1.0)
+
+    def bins(found):
+        for features, *rest in found:
+            yield bytes(bisect_left(c, v) for c, v in zip(cuts, features)), *rest
+
+    binned = map_rows(saved, bins, "x binary, y int, held boolean, n long")
+    alike = tables.save(binned.groupBy("x", "y", "held").agg(F.sum("n").alias("n")))
+    model = fit_model(Binned(alike), cuts)
+    tables.drop(saved)
+    tables.drop(alike)
+    return model
 
 
 def find_personal_data(docs: DataFrame, model: Model) -> DataFrame:
