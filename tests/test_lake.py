@@ -183,3 +183,24 @@ def test_flat_lines_are_matched_once(spark):
     parsed = lake_upkeep._parse_flat(lines)
     assert parsed.first().tick.condition == "a, b"
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count(lake_upkeep.FLAT_LINE) == 1
+
+
+def kept_in_memory(monkeypatch, spark):
+    """The bytes that Spark keeps of a stream's batch while it goes into a lake."""
+    found, commit = [], lake.commit
+
+    def noted(*args, **kwargs):
+        found.append(sum(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        return commit(*args, **kwargs)
+
+    monkeypatch.setattr(lake, "commit", noted)
+    return found
+
+
+def test_capture_keeps_no_raw_messages(spark, sf01, monkeypatch):
+    """A batch in memory takes little more than its payloads, however large their files are once unpacked."""
+    base, found = work_dir(spark, "test-memory"), kept_in_memory(monkeypatch, spark)
+    run(capture.start_capture(read_topic_stream(spark, TICK_TOPIC, f"{sf01}/tick_topic.parquet"), f"{base}/lake", f"{base}/bad",
+                              f"{base}/capture"))
+    payloads = spark.read.parquet(f"{sf01}/tick_topic.parquet").agg(F.sum(F.length("value"))).first()[0]
+    assert 0 < max(found) < 1.5 * payloads

@@ -27,7 +27,10 @@ def start_capture(records: DataFrame, lake_root: str, quarantine_path: str, chec
         entry = f"{name}-{batch_id:012d}"
         if lake.is_committed(spark, lake_root, entry):
             return
-        parsed = parse_ticks(batch).persist()
+        # Kept in memory: what is written, without the raw message and its text, which are many times as large.
+        parsed = parse_ticks(batch).select(
+            "partition", "offset", "timestamp", "m", "reason", F.when(F.col("reason").isNotNull(), F.col("_text")).alias("_text")
+        ).persist()
         try:
             rejected(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/capture={name}/batch={batch_id}")
             lake.commit(stored_ticks(parsed), lake_root, entry, fmt)
