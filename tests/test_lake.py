@@ -12,7 +12,7 @@ from tickflow.plans.publish import TICK_TOPIC
 from tickflow.schemas import STORED_TICK_COLUMNS
 from tickflow.session import work_dir
 from tickflow.sources import lake
-from tickflow.sources.topic import read_topic_stream
+from tickflow.sources.topic import publish, read_topic_stream
 from tickflow.streaming import bars, capture
 
 
@@ -204,3 +204,17 @@ def test_capture_keeps_no_raw_messages(spark, sf01, monkeypatch):
                               f"{base}/capture"))
     payloads = spark.read.parquet(f"{sf01}/tick_topic.parquet").agg(F.sum(F.length("value"))).first()[0]
     assert 0 < max(found) < 1.5 * payloads
+
+
+def test_capture_from_latest_keeps_no_raw_messages(spark, sf01, monkeypatch):
+    base, found = work_dir(spark, "test-memory-latest"), kept_in_memory(monkeypatch, spark)
+    history = spark.read.parquet(f"{sf01}/tick_topic.parquet")
+    history.limit(10).write.parquet(f"{base}/topic")
+    query = capture.start_capture_from_latest(spark, f"{base}/topic", f"{base}/lake", f"{base}/bad", f"{base}/capture")
+    try:
+        query.processAllAvailable()
+        publish(history.select("key", "value"), TICK_TOPIC, f"{base}/topic")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert 0 < max(found) < 1.5 * history.agg(F.sum(F.length("value"))).first()[0]
