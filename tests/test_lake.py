@@ -126,6 +126,25 @@ def test_compaction_keeps_every_tick(spark, odd, monkeypatch):
     assert lake.read_lake(spark, root).count() == ticks.count() + 5
 
 
+def test_many_files_are_listed_in_few_tasks(spark, odd):
+    """Listing a lake doesn't start a task for each file or folder."""
+    root, context = work_dir(spark, "test-listing"), spark.sparkContext
+    most, tracker = 4 * context.defaultParallelism, context.statusTracker()
+    setting = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    lake.write_lake(stored(spark, odd), root)
+    files = lake.live_files(spark, root)
+    assert files.count() > 2 * most
+    files = spark.createDataFrame(files.collect(), files.schema)
+    context.setJobGroup("listing", "listing")
+    try:
+        lake.read_files(files, root)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= most
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == setting
+
+
 def test_two_compactions_at_once_repeat_nothing(spark, odd):
     root, ticks = work_dir(spark, "test-race"), stored(spark, odd)
     small_writes(spark, odd, root, 2)

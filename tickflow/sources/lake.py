@@ -22,12 +22,13 @@ applied to the log, before any data file opens.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, functions as F
 
 from tickflow.schemas import LAKE_PARTITIONS, STORED_TICK, STORED_TICK_COLUMNS
 from tickflow.sources.tables import ANY_AGE
@@ -54,12 +55,32 @@ LOG = "action string, path string, bytes long, symbol_key string, trade_date str
 ADD, REWRITE, REMOVE, SOURCE = "add", "rewrite", "remove", "source"
 
 
+_LISTING = threading.Lock()
+
+
+def load_listed(reader: DataFrameReader, spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``reader.load(paths)``, with the files listed in a few tasks for each core.
+
+    Spark lists many paths in a task each, and starting a task takes longer
+    than listing one of the lake's folders.  The session keeps its setting.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with _LISTING:
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+        try:
+            return reader.load(paths)
+        finally:
+            spark.conf.set(key, before)
+
+
 def lake_layout(ticks: DataFrame, files: int | None = None) -> DataFrame:
     """Ticks in lake column order, rows of one folder together, by time.
 
     Range partitioning on the folder keys and trade time spreads even a hot
     symbol's day over many tasks (Spark samples the keys to balance them),
-    and each task writes few folders, in time order.
+    and each task writes few folders, in time order.  The sampling reads
+    ``ticks`` once more, so ticks that are slow to make are best stored first.
     """
     order = [*LAKE_PARTITIONS, "timestamp", "offset"]
     ticks = ticks.select(*STORED_TICK_COLUMNS)
@@ -99,7 +120,8 @@ def commit(ticks: DataFrame, root: str, entry: str, fmt: str = "parquet", replac
     spark, name = ticks.sparkSession, f"commit={uuid.uuid4().hex}"
     (lake_layout(ticks, files).write.options(**format_options(fmt)).partitionBy(*LAKE_PARTITIONS).format(fmt)
      .save(f"{root}/data/{name}"))
-    written = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/data/{name}")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    written = (load_listed(reader, spark, f"{root}/data/{name}")
                .select(F.concat(F.lit(f"{name}/"), F.substring_index("path", f"/{name}/", -1)).alias("path"), "length"))
     rows = written.select(F.lit(ADD if replaced is None else REWRITE).alias("action"), "path",
                           F.col("length").alias("bytes"), *(_folder_key(c).alias(c) for c in LAKE_PARTITIONS))
@@ -149,8 +171,9 @@ def read_files(files: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
     paths = [f"{root}/data/{r.path}" for r in files.select("path").collect()]
     if not paths:
         return files.sparkSession.createDataFrame([], STORED_TICK)
-    df = (files.sparkSession.read.schema(STORED_TICK).options(**format_options(fmt)).option("basePath", f"{root}/data")
-          .format(fmt).load(paths))
+    spark = files.sparkSession
+    reader = spark.read.schema(STORED_TICK).options(**format_options(fmt)).option("basePath", f"{root}/data").format(fmt)
+    df = load_listed(reader, spark, paths)
     return df.withColumn("condition", F.coalesce(F.col("condition"), F.lit(""))).select(*STORED_TICK_COLUMNS)
 
 
