@@ -91,11 +91,11 @@ def json_ready(text: Column) -> Column:
 
     Producers that send Python literal text write characters such as U+00A0
     as ``\xa0``; JSON has no such escape, so without this the whole message
-    would fail to parse; the same goes for ``\Uhhhhhhhh``.  Only texts holding
-    these pay for the rewrite.
+    would fail to parse; the same goes for ``\Uhhhhhhhh``.  Only texts with a
+    backslash pay for the rewrite.
     """
-    text = F.when(F.instr(text, "\\U") > 0, _long_escapes_read(text)).otherwise(text)
-    return F.when(F.instr(text, "\\x") > 0, F.regexp_replace(text, _HEX_ESCAPE, "$1\\\\u00$2")).otherwise(text)
+    long_read = F.when(text.contains("\\U"), _long_escapes_read(text)).otherwise(text)
+    return F.when(text.contains("\\"), F.regexp_replace(long_read, _HEX_ESCAPE, "$1\\\\u00$2")).otherwise(text)
 
 
 def is_blank(text: Column) -> Column:
