@@ -174,6 +174,18 @@ def test_reconcile_with_topic(spark, odd):
     assert lake_upkeep.reconcile_lake(spark, records, root).isEmpty()
 
 
+def test_reconcile_drops_a_replay_without_rewriting_the_rest(spark, odd):
+    """The time to put a lake right goes with what is wrong in it, not with the size of the days concerned."""
+    root, want = work_dir(spark, "test-replay"), captured(spark, odd)
+    lake.write_lake(want, root)
+    kept = lake.live_files(spark, root).agg(F.sum("bytes")).first()[0]
+    lake.write_lake(want.where(F.col("offset") % 7 == 1), root)
+    lake_upkeep.reconcile_lake(spark, spark.read.parquet(f"{odd}/tick_topic.parquet"), root)
+    same(lake.read_lake(spark, root), want)
+    rewritten = lake.read_log(spark, root).where(F.col("action") == lake.REWRITE).agg(F.sum("bytes")).first()[0]
+    assert (rewritten or 0) < kept / 10
+
+
 def test_import_of_flat_files(spark, tmp_path):
     # Lines made up for the test.
     good = ["EX:A,1.5,2026-03-02 23:59:59,2.0,['1', '12'],trade,2026-03-03 00:00:01,7", "EX:A,None,2026-03-03 00:00:00,None,,None,2026-03-03 00:00:01,8",

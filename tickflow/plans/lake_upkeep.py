@@ -64,7 +64,7 @@ def reconcile_lake(spark: SparkSession, records: DataFrame, root: str, fmt: str
     if not missing.isEmpty():
         lake.commit(missing, root, lake.new_entry(), fmt)
     surplus = differences.where("held > wanted")
-    replaced = _fixed(files.join(surplus.select(*LAKE_PARTITIONS).distinct(), LAKE_PARTITIONS, "left_semi"))
+    replaced = _fixed(_files_to_clear(files, surplus, root, fmt))
     if not replaced.isEmpty():
         rows = lake.read_files(replaced, root, fmt).select("*", F.lit(1).alias("n")).union(
             surplus.select(*STORED_TICK_COLUMNS, F.col("wanted") - F.col("held")))
@@ -74,6 +74,26 @@ def reconcile_lake(spark: SparkSession, records: DataFrame, root: str, fmt: str
     return _repeated(differences.withColumn("change", change), F.abs(F.col("wanted") - F.col("held")), "change")
 
 
+def _files_to_clear(files: DataFrame, surplus: DataFrame, root: str, fmt: str) -> DataFrame:
+    """The files to take surplus copies from: of those that hold a tick, the smallest, as many as it has copies too many.
+
+    A replay's files are smaller than those of the whole day beside them, so mostly these go and little is written anew.
+    A file's name is unique in its folder.
+    """
+    near = _fixed(files.join(surplus.select(*LAKE_PARTITIONS).distinct(), LAKE_PARTITIONS, "left_semi"))
+    if near.isEmpty():
+        return near
+    held = lake.read_files(near, root, fmt).select(
+        *STORED_TICK_COLUMNS, F.struct("_metadata.file_size", "_metadata.file_name").alias("file"))
+    extra = surplus.select(F.struct(*STORED_TICK_COLUMNS).alias("tick"), (F.col("held") - F.col("wanted")).alias("extra"))
+    copies = held.join(extra, [held[c].eqNullSafe(extra["tick"][c]) for c in STORED_TICK_COLUMNS])
+    chosen = copies.groupBy(*STORED_TICK_COLUMNS, "extra").agg(F.sort_array(F.collect_set("file")).alias("in")).select(
+        *LAKE_PARTITIONS, F.explode(F.slice("in", F.lit(1), F.col("extra").cast("int"))).alias("file"))
+    names = chosen.select(*LAKE_PARTITIONS, F.col("file.file_name").alias("name")).distinct()
+    return near.withColumn("name", F.substring_index("path", "/", -1)).join(
+        names, [*LAKE_PARTITIONS, "name"], "left_semi").select(*files.columns)
+
+
 def _repeated(ticks: DataFrame, n: Column, *more: str) -> DataFrame:
     """Each tick ``n`` times; none where ``n`` isn't above 0."""
     return ticks.where(n > 0).select(*STORED_TICK_COLUMNS, *more, F.explode(F.sequence(F.lit(1), n)).alias("_n")).drop("_n")
