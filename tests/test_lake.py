@@ -249,3 +249,28 @@ def test_capture_from_latest_keeps_no_raw_messages(spark, sf01, monkeypatch):
     finally:
         query.stop()
     assert 0 < max(found) < 1.5 * history.agg(F.sum(F.length("value"))).first()[0]
+
+
+def test_capture_deals_out_a_large_file(spark, sf01, monkeypatch):
+    """What a task reads of a batch in memory goes with Spark's partition size, not with the size of the topic's files."""
+    base, parts, commit = work_dir(spark, "test-large-file"), [], lake.commit
+    spark.read.parquet(f"{sf01}/tick_topic.parquet").coalesce(1).write.parquet(f"{base}/topic")
+
+    def noted(*args, **kwargs):
+        parts.extend(r.numCachedPartitions() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+        return commit(*args, **kwargs)
+
+    monkeypatch.setattr(lake, "commit", noted)
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key in sizes:
+            spark.conf.set(key, "64k")
+        run(capture.start_capture(read_topic_stream(spark, TICK_TOPIC, f"{base}/topic"), f"{base}/lake", f"{base}/bad",
+                                  f"{base}/capture"))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert max(parts) >= 4
+    assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == "false"
+    same(lake.read_lake(spark, f"{base}/lake"), captured(spark, sf01))

@@ -28,7 +28,10 @@ def start_capture(records: DataFrame, lake_root: str, quarantine_path: str, chec
         if lake.is_committed(spark, lake_root, entry):
             return
         # Kept in memory: what is written, without the raw message and its text, which are many times as large.
-        parsed = parse_ticks(batch).select(
+        # Dealt out anew, as one file or Kafka partition can hold any part of the batch, and a task reads its part whole.
+        # This is the stream's own session; the setting lets Spark fit the number of parts to the batch's size.
+        spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        parsed = parse_ticks(batch.hint("rebalance")).select(
             "partition", "offset", "timestamp", "m", "reason", F.when(F.col("reason").isNotNull(), F.col("_text")).alias("_text")
         ).persist()
         try:
